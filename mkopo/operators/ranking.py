@@ -11,7 +11,7 @@ in a distributed way instead:
 3. count rows per (partition, group) - a table with one row per partition
    and group - and turn the counts into running offsets;
 4. rank = offset of the partition + position within it + 1, a broadcast
-   join against the small offsets table.
+   join against the small offsets table (one row per partition and group).
 
 The order keys must make a total order (end them with a unique key); equal
 values then get consecutive ranks in key order.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mkopo.session import materialize
@@ -49,20 +49,27 @@ def rank_rows(
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     staged = materialize(staged, "ranked")
-    counts = staged.groupBy("_part", *group_by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
-    )
-    before = (
-        Window.partitionBy(*group_by) if group_by else Window.partitionBy(F.lit(0))
-    ).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*group_by) if group_by else Window.partitionBy(F.lit(0))
-    offsets = counts.select(
-        "_part",
-        *group_by,
-        "_first",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(whole).alias("_size"),
+    # one row per (partition, group): bounded by the partition count times
+    # the number of groups, so the running offsets are summed on the driver
+    counts = (
+        staged.groupBy("_part", *group_by)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+        .collect()
     )
+    running: dict[tuple, int] = {}
+    sizes: dict[tuple, int] = {}
+    for r in counts:
+        g = tuple(r[c] for c in group_by)
+        sizes[g] = sizes.get(g, 0) + r["_n"]
+    rows = []
+    for r in sorted(counts, key=lambda r: r["_part"]):
+        g = tuple(r[c] for c in group_by)
+        rows.append((r["_part"], *g, r["_first"], running.get(g, 0), sizes[g]))
+        running[g] = running.get(g, 0) + r["_n"]
+    spark = df.sparkSession
+    group_types = [f"`{c}` {staged.schema[c].dataType.simpleString()}" for c in group_by]
+    schema = ", ".join(["_part int", *group_types, "_first bigint", "_offset bigint", "_size bigint"])
+    offsets = spark.createDataFrame(rows, schema)
     ranked = staged.join(F.broadcast(offsets), ["_part", *group_by]).withColumn(
         rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     )
@@ -93,17 +100,17 @@ def quantile_bins(
     return ranked.withColumn("bin", rank_bin("rank", "_n", k)).drop("_n")
 
 
-def pair_below(value: str, key: str, cut_value, cut_key) -> F.Column:
-    """(value, key) < (cut_value, cut_key) in lexicographic order."""
+def above_cut(value: str, key: str, cut_value, cut_key) -> F.Column:
+    """The row's (value, key) is above the cut point in lexicographic order."""
     v, k = F.col(value), F.col(key)
-    return (v < F.lit(cut_value)) | ((v == F.lit(cut_value)) & (k < F.lit(cut_key)))
+    return (v > F.lit(cut_value)) | ((v == F.lit(cut_value)) & (k > F.lit(cut_key)))
 
 
 def bin_by_cut_points(value: str, key: str, cuts: Sequence[tuple]) -> F.Column:
     """1 + number of (value, key) cut points strictly below the row's pair."""
     expr = F.lit(1)
     for cut_value, cut_key in cuts:
-        expr = expr + pair_below(cut_value=cut_value, cut_key=cut_key, value=value, key=key).cast("int")
+        expr = expr + above_cut(value, key, cut_value, cut_key).cast("int")
     return expr.cast("int")
 
 

@@ -9,6 +9,8 @@ fit, kNN imputation) are common table expressions composed below.
 
 from __future__ import annotations
 
+from mkopo.schema import FEATURE_COLUMNS, REQUEST_FIELDS, SERVED_CATEGORIES
+
 _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
@@ -372,7 +374,6 @@ FROM (
 
 # ---------------------------------------------------------------- imputation and encoding
 
-from mkopo.schema import FEATURE_COLUMNS, REQUEST_FIELDS, SERVED_CATEGORIES  # noqa: E402
 
 _NUM = ["Amount", "Value", "CountryCode", "PricingStrategy"]
 
@@ -537,10 +538,12 @@ FROM lab GROUP BY is_high_risk"""
 
 def _linear(values: str, fields: list[str], version: int = 1) -> str:
     """z = intercept + sum(weight * coalesce(value, 0)) in feature-name order."""
-    w = lambda f: (
-        f"coalesce((SELECT any_value(weight) FROM model_weights WHERE model_version = {version} "
-        f"AND feature = '{f}'), 0.0)"
-    )
+    def w(f: str) -> str:
+        return (
+            f"coalesce((SELECT any_value(weight) FROM model_weights WHERE model_version = {version} "
+            f"AND feature = '{f}'), 0.0)"
+        )
+
     terms = " + ".join(f"{w(f)} * coalesce({values}.\"{f}\", 0.0)" for f in sorted(fields))
     return f"({w('intercept')} + {terms})"
 
