@@ -27,6 +27,8 @@ from mkopo.sources.transactions import conform_raw
 
 HOURLY_LATENESS = "30 days"
 
+REQUEST_SCHEMA = "request_id bigint, received_at timestamp, payload string"
+
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of ``folder`` matching ``pattern`` in arrival order."""
@@ -182,8 +184,7 @@ def stream_score(
         output, checkpoint = _paths(spark, "stream-score")
         rejects = output.rsplit("/", 1)[0] + "/rejects"
     coef, intercept = scoring.load_linear_model(read_table(spark, data_dir, "model_weights"), model_version)
-    schema = read_table(spark, data_dir, "score_requests").schema
-    requests = file_stream(spark, data_dir, "score_requests*.parquet", schema)
+    requests = file_stream(spark, data_dir, "score_requests*.parquet", REQUEST_SCHEMA)
     run_to_completion(score_stream(requests, coef, intercept), output, checkpoint, mode="append", rejects=rejects)
     return spark.read.parquet(output).select("request_id", "received_at", "risk_probability", "risk_class", "error")
 
