@@ -78,7 +78,7 @@ def knn_impute(
     k: int = 5,
     exact: bool = True,
     first_width: float = 1.0,
-    growth: float = 32.0,
+    growth: float = 64.0,
     block_width: float = 1000.0,
     donors: DataFrame | None = None,
 ) -> DataFrame:
@@ -212,6 +212,8 @@ def knn_impute(
         done = summary.filter((F.col("_n") >= k) & (F.col("_far") <= F.lit(w)))
         answered.append(done.select(*vec, "_c", "_fill"))
         pending = materialize(pending.join(done.select(*vec, "_c"), [*vec, "_c"], "left_anti"), "knn-pending")
+        if pending.isEmpty():
+            break
 
     fills = answered[0]
     for a in answered[1:]:
