@@ -52,15 +52,21 @@ def ranked_bins(df: DataFrame, features: Sequence[str], target: str, key: str, k
     return ranked.withColumn("bin", rank_bin("rank", "_n", k)).drop("_n")
 
 
-def woe_table_from_bins(binned: DataFrame, target: str) -> DataFrame:
-    """Per (feature, bin) counts, rates, WoE and IV; one-class features dropped."""
-    per_bin = binned.groupBy("feature", "bin").agg(
+def bin_stats(binned: DataFrame, target: str, key: str) -> DataFrame:
+    """One pass over the ranked rows: per (feature, bin) value range, counts
+    by class and the last (value, key) pair of the bin."""
+    return binned.groupBy("feature", "bin").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(F.col(target) == 1).alias("bad_count"),
         F.count_if(F.col(target) == 0).alias("good_count"),
+        F.max(F.struct(F.col("value"), F.col(key).alias("key"))).alias("_top"),
     )
+
+
+def woe_table_from_bins(per_bin: DataFrame) -> DataFrame:
+    """Per (feature, bin) counts, rates, WoE and IV; one-class features dropped."""
     # one row per feature and bin: a small table, windows by feature are cheap
     per_feature = Window.partitionBy("feature")
     with_totals = per_bin.withColumn("_bad", F.sum("bad_count").over(per_feature)).withColumn(
@@ -86,20 +92,19 @@ def woe_table_from_bins(binned: DataFrame, target: str) -> DataFrame:
     ).select(*WOE_TABLE_COLUMNS)
 
 
-def cut_points_from_bins(binned: DataFrame, woe_table: DataFrame, key: str) -> DataFrame:
+def cut_points_from_bins(per_bin: DataFrame, woe_table: DataFrame) -> DataFrame:
     """(feature, bin, upper_value, upper_key): the last row of every bin that
     has a following bin, for features that have a WoE fit."""
-    last = binned.groupBy("feature", "bin").agg(F.max(F.struct("value", key)).alias("_top"))
     following = Window.partitionBy("feature").orderBy("bin")
     return (
-        last.join(woe_table.select("feature").distinct(), "feature", "left_semi")
+        per_bin.join(woe_table.select("feature").distinct(), "feature", "left_semi")
         .withColumn("_next", F.lead("bin").over(following))
         .filter(F.col("_next").isNotNull())
         .select(
             "feature",
             "bin",
             F.col("_top.value").alias("upper_value"),
-            F.col(f"_top.{key}").alias("upper_key"),
+            F.col("_top.key").alias("upper_key"),
         )
     )
 
@@ -161,11 +166,11 @@ def fit_woe(df: DataFrame, features: Sequence[str], target: str, key: str, k: in
     driver, to freeze the model.
     """
     binned = ranked_bins(df, features, target, key, k)
-    table = woe_table_from_bins(binned, target)
-    # the per-bin tables are tiny; cache them so collecting and returning
-    # them does not recount the bins
-    table = table.cache()
-    cuts = cut_points_from_bins(binned, table, key).cache()
+    # at most k rows per feature: cached so the table, the cut points and
+    # the frozen model all come from one pass over the ranked rows
+    per_bin = bin_stats(binned, target, key).cache()
+    table = woe_table_from_bins(per_bin).cache()
+    cuts = cut_points_from_bins(per_bin, table).cache()
     model = WoeModel(key=key, features=list(features))
     for r in table.collect():
         model.woe.setdefault(r["feature"], {})[int(r["bin"])] = float(r["woe"])

@@ -50,8 +50,16 @@ def deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(tx.dedupe_transactions(scanned(spark, data_dir)), "transactions-deduped")
 
 
-def deduped_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tx.dedupe_transactions(scanned(spark, data_dir))
+def deduped_lazy(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction, keeping only ``columns`` (all when None).
+
+    Copies are identical, so de-duplicating the key with the needed columns
+    is exact, and the Parquet scan reads only those columns.
+    """
+    scan = scanned(spark, data_dir)
+    if columns is not None:
+        scan = scan.select(ROLES.key, *[c for c in columns if c != ROLES.key])
+    return tx.dedupe_transactions(scan)
 
 
 # ---------------------------------------------------------------- scans and sinks
@@ -66,13 +74,8 @@ def dedupe_transactions(spark, data_dir):
 
 
 def validate_transactions(spark, data_dir):
-    conformed = scanned(spark, data_dir)
-    checked = materialize(tx.validate_transactions(conformed), "validation")
-    rows = tx.dedupe_transactions(conformed).join(checked.select(ROLES.key, "reasons", "valid"), ROLES.key)
     base = scratch_path(spark, "validated")
-    rows.filter("valid").drop("reasons", "valid").write.mode("overwrite").parquet(f"{base}/clean")
-    rows.filter("not valid").drop("valid").write.mode("overwrite").parquet(f"{base}/quarantine")
-    return checked
+    return tx.route_transactions(scanned(spark, data_dir), f"{base}/clean", f"{base}/quarantine")
 
 
 def require_columns(spark, data_dir):
@@ -84,13 +87,11 @@ def require_columns(spark, data_dir):
 
 
 def feature_projection(spark, data_dir):
-    return deduped_lazy(spark, data_dir).select(ROLES.key, *ROLES.model_inputs, ROLES.label)
+    return deduped_lazy(spark, data_dir, [*ROLES.model_inputs, ROLES.label])
 
 
 def complete_cases(spark, data_dir):
-    return deduped_lazy(spark, data_dir).dropna(subset=[ROLES.amount, ROLES.label]).select(
-        ROLES.key, ROLES.amount, ROLES.label
-    )
+    return deduped_lazy(spark, data_dir, [ROLES.amount, ROLES.label]).dropna(subset=[ROLES.amount, ROLES.label])
 
 
 def latest_dataset_scan(spark, data_dir):
@@ -123,32 +124,34 @@ def timestamped_sink(spark, data_dir, clock: datetime | None = None):
 def parse_timestamp(spark, data_dir):
     from mkopo.functions.timestamps import parse_event_time
 
-    raw = tx.dedupe_transactions(read_raw_transactions(spark, table_path(data_dir, "transactions")))
+    raw = tx.dedupe_transactions(
+        read_raw_transactions(spark, table_path(data_dir, "transactions")).select(ROLES.key, ROLES.time)
+    )
     return raw.select(ROLES.key, F.col(ROLES.time).alias("raw_time"), parse_event_time(ROLES.time).alias("ts"))
 
 
 def temporal_features(spark, data_dir):
     parts = date_parts(ROLES.time)
-    return deduped_lazy(spark, data_dir).select(ROLES.key, *[parts[c].alias(c) for c in ("trans_hour", "trans_day", "trans_month", "trans_year")])
+    return deduped_lazy(spark, data_dir, [ROLES.time]).select(ROLES.key, *[parts[c].alias(c) for c in ("trans_hour", "trans_day", "trans_month", "trans_year")])
 
 
 def timezone_convert(spark, data_dir):
-    return deduped_lazy(spark, data_dir).select(ROLES.key, local_wall_clock(ROLES.time, LOCAL_ZONE).alias("local_time"))
+    return deduped_lazy(spark, data_dir, [ROLES.time]).select(ROLES.key, local_wall_clock(ROLES.time, LOCAL_ZONE).alias("local_time"))
 
 
 def elapsed_days(spark, data_dir):
-    return deduped_lazy(spark, data_dir).select(ROLES.key, whole_days_until(ROLES.time, SNAPSHOT).alias("days"))
+    return deduped_lazy(spark, data_dir, [ROLES.time]).select(ROLES.key, whole_days_until(ROLES.time, SNAPSHOT).alias("days"))
 
 
 # ---------------------------------------------------------------- customers
 
 
 def customer_aggregates(spark, data_dir):
-    return cust.customer_aggregates(deduped_lazy(spark, data_dir))
+    return cust.customer_aggregates(deduped_lazy(spark, data_dir, [ROLES.customer, ROLES.amount]))
 
 
 def rfm(spark, data_dir):
-    return cust.rfm(deduped_lazy(spark, data_dir))
+    return cust.rfm(deduped_lazy(spark, data_dir, [ROLES.customer, ROLES.time, ROLES.amount]))
 
 
 def attach_customer_aggregates(spark, data_dir):
@@ -160,7 +163,7 @@ def attach_customer_aggregates(spark, data_dir):
 
 
 def _rfm_table(spark, data_dir) -> DataFrame:
-    return materialize(cust.rfm(deduped_lazy(spark, data_dir)), "rfm")
+    return materialize(cust.rfm(deduped_lazy(spark, data_dir, [ROLES.customer, ROLES.time, ROLES.amount])), "rfm")
 
 
 def rfm_kmeans(spark, data_dir):
@@ -290,9 +293,8 @@ def eda_profile(spark, data_dir):
 
 
 def _amount_rows(spark, data_dir) -> DataFrame:
-    return deduped_lazy(spark, data_dir).filter(F.col(ROLES.amount).isNotNull() & F.col(ROLES.label).isNotNull()).select(
-        ROLES.key, ROLES.amount
-    )
+    rows = deduped_lazy(spark, data_dir, [ROLES.amount, ROLES.label])
+    return rows.filter(F.col(ROLES.amount).isNotNull() & F.col(ROLES.label).isNotNull()).select(ROLES.key, ROLES.amount)
 
 
 def rank_first(spark, data_dir):
@@ -357,11 +359,11 @@ def standard_scale(spark, data_dir):
 
 
 def constant_impute(spark, data_dir):
-    return encoding.constant_impute(deduped_lazy(spark, data_dir).select(ROLES.key, *ROLES.categorical), ROLES.categorical)
+    return encoding.constant_impute(deduped_lazy(spark, data_dir, list(ROLES.categorical)), ROLES.categorical)
 
 
 def one_hot(spark, data_dir):
-    filled = encoding.constant_impute(deduped_lazy(spark, data_dir), ROLES.categorical)
+    filled = encoding.constant_impute(deduped_lazy(spark, data_dir, list(ROLES.categorical)), ROLES.categorical)
     return encoding.one_hot_vocabulary(filled, ROLES.categorical)
 
 

@@ -52,22 +52,25 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return conform_raw(read_raw_transactions(spark, path, fmt))
 
 
-def dedupe_transactions(df: DataFrame, key: str = ROLES.key) -> DataFrame:
-    """One row per transaction key; re-deliveries are identical copies.
-
-    A hash aggregate on the key with map-side partial aggregation, so a
-    re-delivered row costs one partial row per map task.
+def dedupe_transactions(df: DataFrame, key: str = ROLES.key, exact_copies: bool = True) -> DataFrame:
+    """One row per transaction key.
+
+    Re-deliveries are exact copies of the first delivery, so removing
+    duplicate rows is the same as keeping one row per key.  ``distinct``
+    runs as a hash aggregate on the row itself, with map-side partial
+    aggregation, so a re-delivered row costs one partial row per task;
+    keeping the first row per key (``exact_copies=False``, for tables
+    without that guarantee) needs a sort-based aggregate and is slower.
     """
-    return df.dropDuplicates([key])
+    return df.distinct() if exact_copies else df.dropDuplicates([key])
 
 
 VALIDATION_REASONS = ("bad_time", "missing_amount", "missing_customer")
 
 
-def validate_transactions(conformed: DataFrame, roles=ROLES) -> DataFrame:
-    """Per transaction key: delivered copies, sorted failure codes, validity.
+def failure_reasons(roles=ROLES) -> F.Column:
+    """Sorted failure codes of a typed row; empty when the row is usable.
 
-    ``conformed`` is the typed scan (re-deliveries included).  Codes:
     ``missing_customer`` (null customer), ``bad_time`` (time null or
     unparseable) and ``missing_amount`` (amount null or NaN).
     """
@@ -76,31 +79,47 @@ def validate_transactions(conformed: DataFrame, roles=ROLES) -> DataFrame:
         F.when(F.col(roles.amount).isNull(), F.lit("missing_amount")),
         F.when(F.col(roles.customer).isNull(), F.lit("missing_customer")),
     )
-    per_row = conformed.select(
-        roles.key, F.array_compact(checks).alias("reasons")
-    )
+    return F.array_compact(checks)
+
+
+def counted_copies(conformed: DataFrame) -> DataFrame:
+    """One row per delivered row content with ``copies``, its delivery count.
+
+    Re-deliveries are exact copies, so this is one row per transaction,
+    computed by one hash aggregate with map-side partial counts.
+    """
+    return conformed.groupBy(*conformed.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def validated_rows(conformed: DataFrame, roles=ROLES) -> DataFrame:
+    """Each transaction once, with copies, reasons and valid."""
     return (
-        per_row.groupBy(roles.key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.first("reasons").alias("reasons"))
-        .select(
-            roles.key,
-            "copies",
-            F.array_sort(F.array_distinct("reasons")).alias("reasons"),
-            (F.size("reasons") == 0).alias("valid"),
-        )
+        counted_copies(conformed)
+        .withColumn("reasons", failure_reasons(roles))
+        .withColumn("valid", F.size("reasons") == 0)
     )
 
 
+def validate_transactions(conformed: DataFrame, roles=ROLES) -> DataFrame:
+    """Per transaction key: delivered copies, sorted failure codes, validity."""
+    return validated_rows(conformed, roles).select(roles.key, "copies", "reasons", "valid")
+
+
 def route_transactions(
     conformed: DataFrame, clean_path: str, quarantine_path: str, roles=ROLES
 ) -> DataFrame:
     """Write valid transactions to ``clean_path`` and the rest, with reasons,
-    to ``quarantine_path``; return the validation table."""
-    checked = validate_transactions(conformed, roles)
-    rows = dedupe_transactions(conformed, roles.key).join(checked, roles.key)
+    to ``quarantine_path``; return the validation table.
+
+    The validated rows are written once and both tables are cut from that
+    copy, so the aggregation runs a single time.
+    """
+    from mkopo.session import materialize
+
+    rows = materialize(validated_rows(conformed, roles), "validated")
     rows.filter("valid").drop("copies", "reasons", "valid").write.mode("overwrite").parquet(clean_path)
     rows.filter("not valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
-    return checked
+    return rows.select(roles.key, "copies", "reasons", "valid")
 
 
 def require_columns(df: DataFrame, columns) -> None:
