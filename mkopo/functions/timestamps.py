@@ -35,11 +35,6 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
-def as_instant(ts: Column | str) -> Column:
-    """Accept timestamp, timestamp_ntz (read as UTC) or ISO text."""
-    return _col(ts)
-
-
 def utc_wall_clock(ts: Column | str) -> Column:
     """The UTC wall-clock time of an instant as ``timestamp_ntz``."""
     return F.convert_timezone(None, F.lit("UTC"), _col(ts))

@@ -148,7 +148,6 @@ def kde_curve(df: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS, points: in
     )
     gx = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     z = (gx - F.col("x")) / F.col("h")
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     return (
         grid.withColumn("_k", F.col("c") * F.exp(-(z * z) / 2))
         .groupBy("column", "point", "lo", "hi", "n", "h")

@@ -16,7 +16,6 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mkopo.functions.timestamps import date_parts
 from mkopo.operators.customer import attach_by_customer, customer_aggregates

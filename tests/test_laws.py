@@ -184,3 +184,17 @@ def test_single_request_scores_as_in_batch(spark, small_dir):
 def test_no_python_udfs_in_feature_plan(spark, small_dir):
     plan = jobs.assemble_features(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_feature_state_save_and_load(spark, small_dir):
+    from mkopo.plans import features as feat
+
+    base = jobs.deduped(spark, small_dir)
+    state = feat.fit_features(base)
+    path = tempfile.mkdtemp(prefix="state-") + "/features"
+    state.save(path)
+    loaded = feat.FeatureState.load(spark, path)
+    sample = base.limit(50)
+    a = sorted(state.transform(sample).collect(), key=by_key)
+    b = sorted(loaded.transform(sample).collect(), key=by_key)
+    assert a == b
