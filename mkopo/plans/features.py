@@ -63,13 +63,19 @@ class FeatureState:
         encoded = self.woe.transform(with_date_parts(df, r))
         return knn_impute(encoded, r.numeric, r.key, donors=self.donors)
 
-    def finish(self, prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Scale, one-hot encode, attach customer aggregates, order the columns."""
+    def finish(self, prepared: DataFrame, keep: tuple[str, ...] = (), per_customer: DataFrame | None = None) -> DataFrame:
+        """Scale, one-hot encode, attach customer aggregates, order the columns.
+
+        ``per_customer`` may replace the fitted aggregates by a table with
+        the same columns plus extra per-customer columns to ``keep`` (such as
+        a label), so they arrive with the same join.
+        """
         r = self.roles
         scaled = prepared.withColumns({c: self.scaler.column(c) for c in r.scaled})
         cats = constant_impute(scaled, r.categorical, MISSING_CATEGORY)
         encoded = cats.withColumns(one_hot_columns(self.categories))
-        joined = attach_by_customer(encoded, self.aggregates, r.customer)
+        dims = per_customer if per_customer is not None else self.aggregates
+        joined = attach_by_customer(encoded, dims, r.customer)
         return joined.select(r.key, *FEATURE_COLUMNS, *keep)
 
     def transform(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -107,6 +113,7 @@ def fit_features(
     bins: int = 5,
     categories: dict | None = None,
     return_prepared: bool = False,
+    aggregates: DataFrame | None = None,
 ):
     """Fit every feature stage on ``train`` (de-duplicated transactions).
 
@@ -114,6 +121,8 @@ def fit_features(
     values, the scaler on kNN-imputed values, customer aggregates on raw
     amounts.  With ``return_prepared`` the imputed training rows come back
     too, so transforming the training rows does not search neighbours twice.
+    ``aggregates`` may pass customer aggregates (with ``rows``) already
+    computed on ``train``.
     """
     require_columns(train, [roles.time, roles.customer, roles.amount])
     target = woe_target or roles.label
@@ -129,7 +138,7 @@ def fit_features(
     )
     prepared = materialize(state.prepare(train), "features-prepared")
     state.scaler = fit_standard_scaler(prepared, roles.scaled)
-    state.aggregates = materialize(
+    state.aggregates = aggregates if aggregates is not None else materialize(
         customer_aggregates(train, roles.customer, roles.amount, with_rows=True), "customer-aggregates"
     )
     return (state, prepared) if return_prepared else state

@@ -186,10 +186,11 @@ def high_risk_label(spark, data_dir):
     return segment.high_risk_labels(_assigned(spark, data_dir))
 
 
-def _proxy_labels(spark, data_dir, base: DataFrame) -> DataFrame:
+def _proxy_labels(spark, data_dir, base: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Customer -> is_high_risk with row counts, for a skew-safe attach."""
     centroids = read_table(spark, data_dir, "segment_centroids")
-    summary = materialize(cust.customer_summary(base), "customer-summary")
+    if summary is None:
+        summary = materialize(cust.customer_summary(base), "customer-summary")
     assigned = segment.assign_segments(summary.select("CustomerId", "Recency", "Frequency", "Monetary"), centroids)
     labels = segment.high_risk_labels(assigned)
     return summary.select("CustomerId", "rows").join(labels, "CustomerId")
@@ -390,10 +391,14 @@ def fraud_feature_table(spark, data_dir):
 def proxy_features(spark, data_dir, base: DataFrame | None = None, return_state: bool = False):
     """57 features with the RFM proxy label (WoE still fitted on the fraud flag)."""
     base = base if base is not None else _checked_input(spark, data_dir)
-    state, prepared = feat.fit_features(base, return_prepared=True)
-    labels = _proxy_labels(spark, data_dir, base).drop("Cluster")
-    table = state.finish(prepared, keep=(ROLES.customer,))
-    labelled = cust.attach_by_customer(table, labels).select(ROLES.key, *FEATURE_COLUMNS, "is_high_risk", ROLES.customer)
+    # one pass per customer feeds both the amount aggregates and RFM
+    summary = materialize(cust.customer_summary(base), "customer-summary")
+    aggregates = summary.select(ROLES.customer, *feat.CUSTOMER_AGGREGATE_COLUMNS, "rows")
+    state, prepared = feat.fit_features(base, return_prepared=True, aggregates=aggregates)
+    labels = _proxy_labels(spark, data_dir, base, summary).select(ROLES.customer, "is_high_risk")
+    # customer-level join (one row per customer), then one join onto transactions
+    per_customer = aggregates.join(labels, ROLES.customer, "left")
+    labelled = state.finish(prepared, keep=("is_high_risk", ROLES.customer), per_customer=per_customer)
     return (labelled, state) if return_state else labelled
 
 
