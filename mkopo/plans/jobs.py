@@ -93,11 +93,12 @@ def complete_cases(spark, data_dir):
     return deduped_lazy(spark, data_dir, [ROLES.amount, ROLES.label]).dropna(subset=[ROLES.amount, ROLES.label])
 
 
-def latest_dataset_scan(spark, data_dir):
+def latest_dataset_scan(spark, data_dir, folder: str = PROCESSED_FOLDER):
+    """Newest processed dataset in ``folder`` according to the file listing."""
     listing = read_table(spark, data_dir, "dataset_files")
-    chosen = datasets.latest_dataset(listing, PROCESSED_FOLDER)
+    chosen = datasets.latest_dataset(listing, folder)
     if chosen.isEmpty():
-        raise FileNotFoundError(f"no processed dataset in {PROCESSED_FOLDER}")
+        raise FileNotFoundError(f"no processed dataset in {folder}")
     return chosen
 
 
