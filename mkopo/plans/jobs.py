@@ -430,21 +430,34 @@ def labelled_rows(spark, data_dir) -> DataFrame:
     return materialize(rows, "labelled")
 
 
+def labelled_keys(spark, data_dir) -> DataFrame:
+    """(TransactionId, CustomerId, is_high_risk) of the labelled rows.
+
+    The labelled rows of the feature table are exactly the transactions
+    whose customer has a proxy label, so splits, folds and class weights
+    need the label attach only, not the 57 features.
+    """
+    base = deduped(spark, data_dir)
+    labels = _proxy_labels(spark, data_dir, base).drop("Cluster")
+    attached = cust.attach_by_customer(base.select(ROLES.key, ROLES.customer), labels)
+    return attached.filter(F.col("is_high_risk").isNotNull()).select(ROLES.key, ROLES.customer, "is_high_risk")
+
+
 def train_test_split(spark, data_dir):
-    return sampling.train_test_split(labelled_rows(spark, data_dir).select(ROLES.key), ROLES.key).select(ROLES.key, "split")
+    return sampling.train_test_split(labelled_keys(spark, data_dir).select(ROLES.key), ROLES.key).select(ROLES.key, "split")
 
 
 def customer_group_split(spark, data_dir):
-    rows = labelled_rows(spark, data_dir).select(ROLES.key, ROLES.customer)
+    rows = labelled_keys(spark, data_dir).select(ROLES.key, ROLES.customer)
     return sampling.group_split(rows, ROLES.customer).select(ROLES.key, ROLES.customer, "split")
 
 
 def balanced_class_weights(spark, data_dir):
-    return sampling.balanced_class_weights(labelled_rows(spark, data_dir), "is_high_risk")
+    return sampling.balanced_class_weights(labelled_keys(spark, data_dir), "is_high_risk")
 
 
 def stratified_folds(spark, data_dir):
-    rows = labelled_rows(spark, data_dir).select(ROLES.key, "is_high_risk")
+    rows = labelled_keys(spark, data_dir).select(ROLES.key, "is_high_risk")
     return sampling.stratified_folds(rows, ROLES.key, "is_high_risk", 10).select(ROLES.key, "is_high_risk", "fold")
 
 
