@@ -89,9 +89,9 @@ class FeatureState:
             "scaler": self.scaler.to_dict(),
             "categories": self.categories,
         }
-        spark.createDataFrame([(json.dumps(meta),)], "state string").write.mode("overwrite").json(f"{path}/state")
-        self.aggregates.write.mode("overwrite").parquet(f"{path}/customer_aggregates")
-        self.donors.write.mode("overwrite").parquet(f"{path}/donors")
+        spark.createDataFrame([(json.dumps(meta),)], "state string").write.mode("errorifexists").json(f"{path}/state")
+        self.aggregates.write.mode("errorifexists").parquet(f"{path}/customer_aggregates")
+        self.donors.write.mode("errorifexists").parquet(f"{path}/donors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, roles: Roles = ROLES) -> "FeatureState":

@@ -215,7 +215,7 @@ def customer_risk_profile(spark, data_dir):
         "CustomerId", "Recency", "Frequency", "Monetary", *feat.CUSTOMER_AGGREGATE_COLUMNS, "Cluster", "is_high_risk"
     )
     path = scratch_path(spark, "customer-risk-profile")
-    profile_table.write.mode("overwrite").parquet(path)
+    profile_table.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -285,7 +285,7 @@ def eda_profile(spark, data_dir):
     index = []
     for name, df in summaries.items():
         path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         index.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "summary string, path string, rows bigint")
 
@@ -416,7 +416,7 @@ def score_feature_table(spark, data_dir):
     coef, intercept = scoring.load_linear_model(read_table(spark, data_dir, "model_weights"), PINNED_MODEL_VERSION)
     scores = scoring.score_rows(table, coef, intercept).select(ROLES.key, "risk_probability", "risk_class")
     path = scratch_path(spark, "feature-scores")
-    scores.write.mode("overwrite").parquet(path)
+    scores.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -491,7 +491,7 @@ def _requests(spark, data_dir) -> DataFrame:
 
 def conform_features(spark, data_dir):
     conformed = materialize(scoring.conform_requests(_requests(spark, data_dir)), "conformed")
-    conformed.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(scratch_path(spark, "rejects"))
+    conformed.filter(F.col("error").isNotNull()).write.mode("errorifexists").parquet(scratch_path(spark, "rejects"))
     return conformed.select("request_id", "received_at", *REQUEST_FIELDS, "error")
 
 
@@ -502,7 +502,7 @@ def batch_score(spark, data_dir):
         "request_id", "received_at", "risk_probability", "risk_class", "error"
     )
     path = scratch_path(spark, "batch-scores")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

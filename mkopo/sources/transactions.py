@@ -117,8 +117,8 @@ def route_transactions(
     from mkopo.session import materialize
 
     rows = materialize(validated_rows(conformed, roles), "validated")
-    rows.filter("valid").drop("copies", "reasons", "valid").write.mode("overwrite").parquet(clean_path)
-    rows.filter("not valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
+    rows.filter("valid").drop("copies", "reasons", "valid").write.mode("errorifexists").parquet(clean_path)
+    rows.filter("not valid").drop("valid").write.mode("errorifexists").parquet(quarantine_path)
     return rows.select(roles.key, "copies", "reasons", "valid")
 
 

@@ -45,6 +45,9 @@ def transaction_stream(spark: SparkSession, folder: str, pattern: str = "transac
 
 
 def _batch_writer(output: str, split_rejects: str | None = None):
+    """Write micro-batch ``n`` to ``batch_id=n``; a replay rewrites only the
+    folder this stream wrote for that same batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
         if split_rejects:
