@@ -172,7 +172,8 @@ def fit_woe(df: DataFrame, features: Sequence[str], target: str, key: str, k: in
     table = woe_table_from_bins(per_bin).cache()
     cuts = cut_points_from_bins(per_bin, table).cache()
     model = WoeModel(key=key, features=list(features))
-    for r in table.collect():
+    # summed in bin order, so equal fits give bit-identical IVs
+    for r in sorted(table.collect(), key=lambda r: (r["feature"], r["bin"])):
         model.woe.setdefault(r["feature"], {})[int(r["bin"])] = float(r["woe"])
         model.iv[r["feature"]] = model.iv.get(r["feature"], 0.0) + float(r["iv"])
     for r in cuts.orderBy("feature", "bin").collect():
@@ -189,8 +190,13 @@ def information_value(spark: SparkSession, model: WoeModel) -> DataFrame:
 
 
 def iv_ranking(spark: SparkSession, model: WoeModel) -> DataFrame:
-    """Features by IV, highest first; ties by feature name; ranks 1..n."""
-    order = sorted(model.features, key=lambda f: (-model.iv.get(f, 0.0), f))
+    """Features by IV, highest first; ties by feature name; ranks 1..n.
+
+    IVs equal to 12 decimals count as tied: features with identical bins
+    (nearly constant codes ranked by key alone) then order by name, not by
+    floating-point noise.
+    """
+    order = sorted(model.features, key=lambda f: (-round(model.iv.get(f, 0.0), 12), f))
     rows = [(f, float(model.iv.get(f, 0.0)), i + 1) for i, f in enumerate(order)]
     return spark.createDataFrame(rows, "feature string, iv double, rank int")
 

@@ -365,7 +365,7 @@ WOE_ENCODE_SQL = _with(SCAN_CTE, *_WOE, _CUTS, _ENCODE) + "SELECT TransactionId,
 _IV_FEATURES = ["Amount", "Value", "CountryCode", "PricingStrategy", "trans_hour", "trans_day", "trans_month"]
 
 IV_FEATURE_RANKING_SQL = _with(SCAN_CTE, *_woe_ctes(_IV_FEATURES)) + """
-SELECT feature, iv, CAST(row_number() OVER (ORDER BY iv DESC, feature) AS INTEGER) AS rank
+SELECT feature, iv, CAST(row_number() OVER (ORDER BY round(iv, 12) DESC, feature) AS INTEGER) AS rank
 FROM (
   SELECT f.feature, coalesce(sum(w.iv), 0.0) AS iv
   FROM (VALUES ('Amount'), ('Value'), ('CountryCode'), ('PricingStrategy'), ('trans_hour'), ('trans_day'), ('trans_month')) f(feature)
