@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mkopo.llm import exact_duplicates, near_duplicates, packing, pieces, quality, url_filter
+from mkopo.llm import exact_duplicates, html_text, licenses, near_duplicates, packing, pieces, quality, url_filter, warc
+from mkopo.session import scratch_path
 from mkopo.sources.tables import read_table
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
@@ -52,11 +53,35 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(packing.cut_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json")))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as ZIP-packaged WARC files and list their records as read back."""
+    folder = scratch_path(spark, "warc")
+    archives = warc.write_archives(warc.plan_records(read_table(spark, data_dir, "pages")), folder)
+    return warc.read_archives(archives, folder).drop("payload")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.extract_text().alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents with identical texts; the latest, with the largest doc_id, stays."""
     return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families that each document declares; most declare none."""
+    docs = read_table(spark, data_dir, "documents")
+    notices = licenses.license_notices(docs, licenses.fit_licenses(spark, docs))
+    found = notices.groupBy("doc_id").agg(F.array_sort(F.collect_set("family")).alias("families"), F.count("*").alias("n_notices"))
+    none = F.array().cast("array<string>")
+    return docs.select("doc_id").join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("families", none).alias("families"), F.coalesce("n_notices", F.lit(0)).alias("n_notices")
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with a model that never saw the held-out third."""
     docs = read_table(spark, data_dir, "documents")
