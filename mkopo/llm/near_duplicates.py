@@ -14,7 +14,8 @@ reaches a threshold.  The work goes from cheap to exact:
    be to any other.  Pairs beyond that bound are never formed.
 4. Each list first compares its members with its most central document only,
    which joins a group of any size by as many comparisons as it has members.
-   What is still apart then meets the rest of its lists.
+   What is still apart then meets the rest of its lists, in blocks where they
+   are long.
 5. A pair's union sketch estimates the similarity; if that is not hopeless, the
    full sets decide.  Linked documents are joined into components.
 """
@@ -40,6 +41,9 @@ SMALL_SET = 6
 #: retained values that estimate a pair's similarity, and the standard errors an estimate may fall short
 ESTIMATE, SLACK = 256, 6
 
+#: lists that share a main group make a family; up to this many members meet pair by pair, more in blocks
+FEW, BLOCK = 32, 256
+
 
 def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     """Keys of the inverted lists for a sorted shingle set."""
@@ -105,6 +109,39 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return both.select("a", "b", "hashes_a", "hashes_b").mapInPandas(verify, "a long, b long")
 
 
+def _linked_strays(families: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links of each family's strays, by comparing blocks of strays with blocks of members.
+
+    No pair becomes a row: a block's sets are counted against each other in
+    place, and one link to each other component is enough.
+    """
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        others = block[~block["as_stray"]]
+        if others.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        size = others["hashes"].map(len).to_numpy()
+        hashes, owner = np.concatenate(others["hashes"].to_list()), np.repeat(np.arange(len(others)), size)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+        found = []
+        for stray in block[block["as_stray"]].itertuples():
+            first, last = np.searchsorted(hashes, stray.hashes, "left"), np.searchsorted(hashes, stray.hashes, "right")
+            n = last - first
+            hits = np.repeat(last - np.cumsum(n), n) + np.arange(n.sum())
+            common = np.bincount(owner[hits], minlength=len(others))
+            linked = 100 * common >= round(100 * threshold) * (size + len(stray.hashes) - common)
+            near = others[linked & (others["component"] != stray.component).to_numpy()].drop_duplicates("component")
+            found += [(stray.id, other) for other in near["id"]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    blocks = families.withColumn("rows", F.ceil(F.col("strays") / BLOCK).cast("int")).withColumn("columns", F.ceil(F.col("members") / BLOCK).cast("int"))
+    row, column = F.pmod(F.hash("id"), "rows"), F.pmod(F.hash("id"), "columns")
+    strays = blocks.filter("apart").select("family", "id", "component", row.alias("row"), F.explode(F.expr("sequence(0, columns - 1)")).alias("column"), F.lit(True).alias("as_stray"))
+    members = blocks.select("family", "id", "component", F.explode(F.expr("sequence(0, rows - 1)")).alias("row"), column.alias("column"), F.lit(False).alias("as_stray"))
+    return strays.union(members).join(sets, "id").groupBy("family", "row", "column").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents whose ``words``-word shingle sets are similar, directly or by a chain.
 
@@ -155,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     )
     links = materialize(_linked(spokes.select("a", "b"), sets, t), "links")
 
-    # members that are not in their list's main group meet all others of the list
+    # members that are not in their list's main group meet all others of such lists
     groups = components(links)
     placed = listed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = materialize(placed, "lists")
@@ -163,19 +200,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
         placed.groupBy("key", "component")
         .count()
         .groupBy("key")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+        .agg(F.max_by("component", F.struct("count", "component")).alias("family"), F.count("*").alias("groups"))
         .filter("groups > 1")
-        .select("key", "main")
+        .select("key", "family")
     )
-    apart = placed.join(main, "key").filter("component != main").select("key", F.struct("id", "n", "own", "component").alias("other"))
+    families = placed.join(main, "key").select("family", "id", "n", "own", "component", (F.col("component") != F.col("family")).alias("apart"))
+    families = materialize(families.distinct(), "families")
+    sizes = families.groupBy("family").agg(F.count("*").alias("members"), F.count_if("apart").alias("strays"))
+    families = families.join(sizes, "family")
+    small = families.filter(F.col("members") <= FEW)
     rest = (
-        placed.join(apart, "key")
+        small.join(small.filter("apart").select("family", F.struct("id", "n", "own", "component").alias("other")), "family")
         .filter(F.col("component") != F.col("other.component"))
         .filter(possible("other"))
         .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"))
         .distinct()
     )
-    more = _linked(rest, sets, t)
+    more = _linked(rest, sets, t).union(_linked_strays(families.filter(F.col("members") > FEW), sets, t))
     groups = components(links.union(more))
 
     members = classes.select("set_id", F.col("doc_id").alias("node")).join(groups, "node", "left")

@@ -35,7 +35,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 500_000
 
 #: three-length combinations enumerated for each longest length
-TRIPLES = 4
+TRIPLES = 64
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -113,7 +113,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_
 
 
 def combinations(lengths: np.ndarray, window: int) -> list[tuple[int, ...]]:
-    """Pairs, and for each longest length a few triples, of lengths that sum to the window."""
+    """Pairs, and for each longest length up to ``TRIPLES`` triples, of lengths that sum to the window."""
     have = set(lengths.tolist())
     found = [(window - a, a) for a in sorted(have) if 2 * a <= window and window - a in have]
     for a in sorted(have):
