@@ -36,13 +36,14 @@ def parse_event_time(text: Column | str) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """The UTC wall-clock time of an instant as ``timestamp_ntz``."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts))
+    """The UTC wall-clock time of an instant as ``timestamp_ntz``, whatever the session's zone."""
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def local_wall_clock(ts: Column | str, zone: str) -> Column:
     """The wall-clock time of an instant in ``zone`` as ``timestamp_ntz``."""
-    return F.convert_timezone(None, F.lit(zone), _col(ts))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(ts))
 
 
 def date_parts(ts: Column | str, zone: str = "UTC") -> dict[str, Column]:

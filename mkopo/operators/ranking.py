@@ -114,36 +114,24 @@ def bin_by_cut_points(value: str, key: str, cuts: Sequence[tuple]) -> F.Column:
     return expr.cast("int")
 
 
-def approx_quantile_bins(
-    df: DataFrame,
-    value: str,
-    key: str,
-    k: int = 5,
-    sample_size: int = 200_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Near-equal-frequency bins from cut points taken on a row sample.
-
-    The k-1 cut points are (value, key) pairs at the bin edges of a uniform
-    sample of about ``sample_size`` rows.  Cutting on pairs (not on values
-    alone) keeps heavy ties - a tenth of all rows may share one amount - from
-    piling into one bin.  By the Dvoretzky-Kiefer-Wolfowitz bound the sample
-    quantiles are within 0.01 N of the exact ones except with probability
-    below 2 exp(-2 * sample_size * 1e-4) (about 4e-18 for the default).
-    Binning is then a projection, with no shuffle of the rows.
+def approx_quantile_bins(df: DataFrame, value: str, key: str, k: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Near-equal-frequency bins from approximate cut values.
+
+    The k-1 cut values are approximate quantiles over all rows, with a rank
+    error of at most N / ``accuracy``.  Only rows tied at a cut value - a tenth
+    of all rows may share one amount - are ranked by key, to place the cut among
+    them.  Binning is then a projection, with no shuffle of the other rows.
     """
-    n = df.count()
-    if n == 0:
+    shares = [b / k for b in range(1, k)]
+    found = df.agg(F.count(value).alias("n"), F.percentile_approx(value, shares, accuracy).alias("cuts")).first()
+    if not found["n"]:
         return df.withColumn("bin", F.lit(None).cast("int"))
-    fraction = min(1.0, sample_size / n)
-    sample = (
-        df.select(value, key).sample(False, fraction, seed) if fraction < 1.0 else df.select(value, key)
-    )
-    pairs = sorted((r[0], r[1]) for r in sample.collect())
-    m = len(pairs)
-    cuts = []
-    for b in range(1, k):
-        # the last sampled row of bin b under the rank formula
-        pos = (b * (m - 1)) // k
-        cuts.append(pairs[pos])
+    values = sorted(set(found["cuts"]))
+    below = df.agg(*[F.count_if(F.col(value) < v) for v in values]).first()
+    tied = rank_rows(df.filter(F.col(value).isin(values)).select(value, key), [key], [value], "rank", "_n")
+    places = F.lit(False)
+    for share, cut in zip(shares, found["cuts"], strict=True):
+        place = max(1, round(share * found["n"]) - below[values.index(cut)])
+        places |= (F.col(value) == cut) & (F.col("rank") == F.least(F.lit(place), F.col("_n")))
+    cuts = sorted((r[0], r[1]) for r in tied.filter(places).select(value, key).collect())
     return df.withColumn("bin", bin_by_cut_points(value, key, cuts))

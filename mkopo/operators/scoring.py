@@ -31,7 +31,9 @@ def conform_requests(requests: DataFrame, fields: Sequence[str] = REQUEST_FIELDS
     their error and get null fields.  Rows are not de-duplicated here.
     """
     schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
-    parsed = requests.withColumn("_obj", F.json_object_keys(payload).isNotNull()).withColumn(
+    # the strict parser refuses single quotes; nothing may follow the object
+    whole = F.json_object_keys(payload).isNotNull() & F.try_parse_json(payload).isNotNull() & F.col(payload).rlike(r"\}\s*$")
+    parsed = requests.withColumn("_obj", F.coalesce(whole, F.lit(False))).withColumn(
         "_p", F.from_json(payload, schema)
     )
     raw = {f: F.col("_p").getField(f) for f in fields}

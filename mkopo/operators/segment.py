@@ -74,7 +74,8 @@ def kmeans_segments(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_cluster").fit(feats)
     centres = [(i, list(c)) for i, c in enumerate(model.clusterCenters())]
     assigned = z.withColumn("_cluster", nearest_centre(centres))
-    for _ in range(50):
+    # every round that moves a customer lowers the total distance, so this ends
+    while True:
         means = _cluster_means(assigned, "_cluster")
         moved = z.withColumn("_cluster", nearest_centre(means))
         changed = moved.join(assigned.select("CustomerId", F.col("_cluster").alias("_old")), "CustomerId").filter(

@@ -223,7 +223,10 @@ def customer_risk_profile(spark, data_dir):
 
 
 def table_overview(spark, data_dir):
-    return profile.table_overview(scanned(spark, data_dir))
+    """Shape and column types; also prints the first five rows."""
+    table = scanned(spark, data_dir)
+    profile.first_rows(table).show(truncate=False)
+    return profile.table_overview(table)
 
 
 def describe_numeric(spark, data_dir):

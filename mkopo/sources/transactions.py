@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mkopo.functions.timestamps import parse_event_time
 from mkopo.schema import RAW_TRANSACTION_SCHEMA, ROLES, TRANSACTION_COLUMNS
@@ -31,16 +32,24 @@ def conform_raw(raw: DataFrame) -> DataFrame:
             cols.append(parse_event_time(name).alias(name))
         else:
             cols.append(F.col(name))
-    return raw.select(*cols)
+    kinds = {f.name: f.dataType for f in RAW_TRANSACTION_SCHEMA}
+    absent = {name: F.lit(None).cast(kinds[name]) for name in TRANSACTION_COLUMNS if name not in raw.columns}
+    return raw.withColumns(absent).select(*cols)
 
 
 def read_raw_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the delivery with the declared schema; time stays text."""
-    reader = spark.read.schema(RAW_TRANSACTION_SCHEMA)
+    """Read the columns that the delivery has, with their declared types; time stays text.
+
+    Columns are found by name, in CSV files by the header, so their order in the
+    file does not matter.  Undeclared columns are read as they are.
+    """
+    reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("mode", "PERMISSIVE")
+    declared = {field.name: field for field in RAW_TRANSACTION_SCHEMA}
     try:
-        return reader.format(fmt).load(path)
+        found = reader.load(path).schema
+        return reader.schema(StructType([declared.get(field.name, field) for field in found])).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc):
             raise FileNotFoundError(path) from exc
