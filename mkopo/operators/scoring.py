@@ -78,3 +78,22 @@ def score_rows(df: DataFrame, coef: Mapping[str, float], intercept: float, valid
     if valid is not None:
         cols = {k: F.when(valid, v) for k, v in cols.items()}
     return df.withColumns(cols)
+
+
+def score_reasons(df: DataFrame, key: str, coef: Mapping[str, float], most: int = 3, least: float = 1e-6) -> DataFrame:
+    """The features that raise each row's linear score most, against the mean row.
+
+    A contribution is ``weight * (value - mean)``, null values counting 0.
+    Returns up to ``most`` rows for each key, ranked by contribution, then by
+    feature name; contributions of ``least`` or less are left out.
+    """
+    names = sorted(name for name in coef if name in df.columns)
+    values = {name: F.coalesce(F.col(f"`{name}`").cast("double"), F.lit(0.0)) for name in names}
+    means = df.agg(*[F.avg(value).alias(name) for name, value in values.items()]).first()
+    parts = [
+        F.struct((-F.lit(float(coef[name])) * (value - F.lit(means[name] or 0.0))).alias("lowers"), F.lit(name).alias("feature"), value.alias("value"))
+        for name, value in values.items()
+    ]
+    raising = F.filter(F.array(*parts), lambda part: part["lowers"] < -least)
+    ranked = df.select(key, F.posexplode(F.slice(F.array_sort(raising), 1, most)).alias("at", "part"))
+    return ranked.select(key, (F.col("at") + 1).alias("rank"), "part.feature", "part.value", (-F.col("part.lowers")).alias("contribution"))

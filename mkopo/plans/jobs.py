@@ -423,6 +423,13 @@ def score_feature_table(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def score_reasons(spark, data_dir):
+    """Why each transaction scores high: its three features that raise the score most."""
+    table = materialize(feat.assemble_features(deduped(spark, data_dir)), "features")
+    coef, _ = scoring.load_linear_model(read_table(spark, data_dir, "model_weights"), PINNED_MODEL_VERSION)
+    return scoring.score_reasons(table, ROLES.key, coef)
+
+
 # ---------------------------------------------------------------- labelled rows, splits
 
 
@@ -481,6 +488,11 @@ def model_leaderboard(spark, data_dir):
     )
 
 
+def risk_band_report(spark, data_dir):
+    """Predicted against actual risk in ten bands of each run's test scores."""
+    return metrics.risk_bands(read_table(spark, data_dir, "model_predictions"))
+
+
 def run_leaderboard(spark, data_dir):
     return metrics.run_leaderboard(read_table(spark, data_dir, "tracking_runs"))
 
