@@ -8,8 +8,9 @@ reaches a threshold.  The work goes from cheap to exact:
 2. Inverted lists gather the documents that share a run of ``RUN`` neighbouring
    retained values.  Linked sets of six or more shingles always have such a run
    when retained whole; at similarity 0.8, cut sketches miss it with a
-   probability below 10^-6.  Single values serve smaller sets.  Runs keep
-   frequent shingles and shared passages from making long lists.
+   probability below 10^-6.  Single values serve smaller sets; sets of six have
+   both, as they can be linked to sets of five and of seven.  Runs keep frequent
+   shingles and shared passages from making long lists.
 3. Shingles that no other listed document has bound how similar a document can
    be to any other.  Pairs beyond that bound are never formed.
 4. Each list first compares its members with its most central document only,
@@ -31,12 +32,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mkopo.llm.graph import components
-from mkopo.llm.shingles import mix, shingle_set
+from mkopo.llm.shingles import EMPTY, mix, shingle_set
 from mkopo.session import materialize
 
 SKETCH = 64
 RUN = 3
-#: sets of at most this many shingles are listed by single values
+#: sets of at most this many shingles are listed by single values, those of at least as many by runs
 SMALL_SET = 6
 #: retained values that estimate a pair's similarity, and the standard errors an estimate may fall short
 ESTIMATE, SLACK = 256, 6
@@ -48,12 +49,13 @@ FEW, BLOCK = 32, 256
 def sketch_keys(hashes: np.ndarray) -> np.ndarray:
     """Keys of the inverted lists for a sorted shingle set."""
     kept = hashes[:SKETCH]
-    if len(hashes) <= SMALL_SET:
-        return mix(kept)
+    single = mix(kept) if len(hashes) <= SMALL_SET else EMPTY
+    if len(hashes) < SMALL_SET:
+        return single
     keys = np.full(len(kept) - RUN + 1, RUN, np.uint64)
     for i in range(RUN):
         keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + kept[i : len(kept) - RUN + 1 + i])
-    return keys
+    return np.concatenate((single, keys))
 
 
 def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:

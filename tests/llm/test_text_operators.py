@@ -58,6 +58,15 @@ def test_near_duplicates_equal_all_pairs_comparison(docs, n):
             assert (row.n_shingles, row.component_id, row.kept) == (len(texts[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
 
 
+@pytest.mark.parametrize("n", [2, 5])
+def test_short_texts_with_one_more_word_are_near_duplicates(spark, n):
+    words = SENTENCE.split()
+    # for each number of shingles from 4 to 9, a text of its own words and the same text plus one word
+    texts = [" ".join(f"{w}{size}" for w in words[: size + n - 1 + more]) for size in range(4, 10) for more in (0, 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), n)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i // 2 * 2 for i in range(12)}
+
+
 def test_strays_in_blocks_find_the_same_groups(docs, monkeypatch):
     expected = sorted(near_duplicates.near_duplicates(docs, 2).collect(), key=str)
     monkeypatch.setattr(near_duplicates, "FEW", 1)
