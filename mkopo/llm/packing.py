@@ -14,6 +14,7 @@ among the pieces of its length then gives its place, by look-up.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -45,7 +46,8 @@ class ByteTokenizer:
 
     Words after single spaces are encoded one by one, as no token crosses such a
     space, and the frequent ones are remembered.  ``definition`` is the JSON of a ``tokenizers``
-    file; names of special tokens in a text are ordinary text.
+    file.  Where a text has the content of an added token, such as ``<|endoftext|>``, it
+    gets that token's id, and the stretches around it are encoded on their own.
     """
 
     def __init__(self, definition: str):
@@ -56,7 +58,11 @@ class ByteTokenizer:
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = {t["content"] for t in parts["added_tokens"]}
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"]):
+            raise ValueError("added tokens that depend on the text around them are not supported")
+        special = {t["content"]: array("I", [t["id"]]).tobytes() for t in parts["added_tokens"]}
+        # of several that start at one place, the longest counts
+        self.added, self.special = special, re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})") if special else None
         ranks = {bytes(byte[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
         self.library = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.words = Remember(self.word, REMEMBERED)
@@ -71,6 +77,13 @@ class ByteTokenizer:
         return self.stretch(f" {text}")
 
     def encode(self, text: str) -> bytes:
+        if not self.special or not self.special.search(text):
+            return self.ordinary(text)
+        # every second part is an added token
+        parts = self.special.split(text)
+        return b"".join(self.added[part] if i % 2 else self.ordinary(part) for i, part in enumerate(parts))
+
+    def ordinary(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         try:
             return self.stretch(first) + b"".join(map(self.words.__getitem__, rest))

@@ -114,6 +114,15 @@ def test_packing_places_every_token_once(docs):
         assert sequence.length.sum() <= 64
 
 
+def test_added_tokens_in_a_text_get_their_own_ids():
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        ours = packing.ByteTokenizer(file.read())
+    # made-up texts with the name of a special token in them
+    for text in ["one <|endoftext|> two  three", "<|endoftext|>", "a<|endoftext|><|endoftext|>b \n", " <|endoftext| >", "  x <|endoftext|>"]:
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_uses_each_length_as_often_as_it_occurs():
     counts = {length: (length * 37) % 90 for length in range(1, 257)}
     plan = packing.plan_windows(counts, 256)
