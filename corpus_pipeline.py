@@ -35,9 +35,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of the documents in a sequence of 1024."""
+    """Place every token of the documents in a sequence of 1024; each piece has its token ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.cut_documents(docs, tokenizer))
+    return packing.pack(packing.cut_documents(docs, tokenizer, with_ids=True))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mkopo.llm import exact_duplicates, fingerprints, html_text, licenses, near_duplicates, packing, pieces, quality, url_filter, warc
 from mkopo.llm.documents import keep_documents
 from mkopo.llm.graph import components
@@ -114,6 +115,12 @@ def test_packing_places_every_token_once(docs):
         assert sequence.length.sum() <= 64
 
 
+def test_packed_sequences_have_their_tokens(spark, docs):
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    packed = {(r.doc_id, r.start): r.ids for r in corpus_pipeline.pack_sequences(spark, docs.filter("doc_id = 12"), "").collect()}
+    assert packed == {(12, 0): [*library.encode(docs.filter("doc_id = 12").first().text, add_special_tokens=False).ids, 0]}
+
+
 def test_added_tokens_in_a_text_get_their_own_ids():
     library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
