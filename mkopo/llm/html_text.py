@@ -26,7 +26,9 @@ WINDOW = 3
 RESUME = 0.2
 
 # elements without text for readers, whose content is not mark-up
-RAW = frozenset("script style noscript template textarea title iframe svg math object select".split())
+RAW = frozenset("script style noscript template textarea title iframe svg annotation annotation-xml object select".split())
+# elements that a slash at the end of their tag closes
+SELF_CLOSED = frozenset("svg math annotation annotation-xml".split())
 # elements that end a line
 BLOCKS = frozenset(
     "address article aside blockquote body br center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -99,6 +101,8 @@ def page_lines(page: str) -> list[Line]:
             at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
             if at is not None:
                 del open_elements[at:]
+        elif name in SELF_CLOSED and attributes.endswith("/"):
+            continue
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, position)
             position = end.end() if end else size

@@ -161,6 +161,11 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<script>var a = 1;") == ""
 
 
+def test_main_text_goes_on_after_icons_and_has_formulas():
+    page = '<article><p>Before <svg class="i"/>the icon.<math/><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>, stop.<svg><text>no</text></svg></article>'
+    assert html_text.main_text(page) == "Before the icon.\nIf x=1, stop."
+
+
 def test_fingerprints_recover_what_differs(spark):
     rows = [(1, [1, 2, 3], [2, 3, 4]), (2, [], []), (3, list(range(500)), list(range(100, 900))), (4, [7], [7])]
     pairs = spark.createDataFrame(rows, "pair int, a array<long>, b array<long>")
