@@ -7,8 +7,9 @@ dive after it is kept, including its short lines.
 
 Lines that can hold no article text count as empty: scripts and forms, page
 furniture by element (``nav``, ``footer``) or by name (``class="ad"``), and
-lines that are mostly links.  If a page names its article, lines outside it
-count as empty too.
+lines that are mostly links.  A name does not count on an element around the
+article, such as ``class="has-sidebar"``.  If a page names its article, lines
+outside it count as empty too.
 """
 
 from __future__ import annotations
@@ -45,38 +46,89 @@ FURNITURE_NAMES = re.compile(
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# names of what readers add, which may be longer than the article
+REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE_ROLES = frozenset({"main", "article"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
 
 
+class Element:
+    """An element with what is around it; ``size`` is its text outside links, furniture and replies."""
+
+    __slots__ = ("around", "article", "aside", "furniture", "has_main", "in_article", "name", "named", "replies", "size")
+
+    def __init__(self, name: str, around: Element | None, furniture: bool = False, names: str = "", article: bool = False):
+        self.name, self.around, self.article = name, around, article
+        self.furniture = furniture or around is not None and around.furniture
+        self.in_article = article or around is not None and around.in_article
+        self.named, self.replies = bool(names), bool(REPLY_NAMES.search(names))
+        #: number of named elements that it is in
+        self.aside = self.named + (around.aside if around is not None else 0)
+        self.has_main, self.size = name == "main" and not self.furniture, 0
+
+
 class Line:
     """Text of one block: its words, how much of it is in links, and where it stands."""
 
-    __slots__ = ("furniture", "in_article", "linked", "parts")
+    __slots__ = ("element", "linked", "parts")
 
-    def __init__(self, furniture: bool, in_article: bool):
+    def __init__(self, element: Element):
         self.parts: list[str] = []
         self.linked = 0
-        self.furniture, self.in_article = furniture, in_article
+        self.element = element
+
+    @property
+    def furniture(self) -> bool:
+        return self.element.furniture
 
+    @property
+    def in_article(self) -> bool:
+        return self.element.in_article
 
-def _role(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is page furniture, and whether it is the article."""
+
+def _role(name: str, attributes: str, in_article: bool) -> tuple[bool, str, bool]:
+    """Whether an element is page furniture, the names that say so, and whether it is the article."""
     found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     role = found.get("role", "").lower()
-    named = name not in ("html", "body", "article", "main") and FURNITURE_NAMES.search(f"{found.get('class', '')} {found.get('id', '')}")
+    names, anchor = found.get("class", ""), found.get("id", "")
+    # the id of a section often repeats its heading, so that only a whole one tells
+    if name != "section" or FURNITURE_NAMES.fullmatch(anchor):
+        names = f"{names} {anchor}"
+    if name in HEADINGS or name in ("html", "body", "article", "main") or not FURNITURE_NAMES.search(names):
+        names = ""
     hidden = "hidden" in attributes.lower().split() or found.get("aria-hidden") == "true"
     # an article may have a header of its own, with its title
-    furniture = name in FURNITURE and not (name == "header" and in_article) or role in FURNITURE_ROLES or bool(named) or hidden
-    return furniture, not furniture and (name in ("article", "main") or role in ARTICLE_ROLES)
+    furniture = name in FURNITURE and not (name == "header" and in_article) or role in FURNITURE_ROLES or hidden
+    return furniture, names, not furniture and (name in ("article", "main") or role in ARTICLE_ROLES)
+
+
+def _apply_names(elements: list[Element]) -> None:
+    """Make elements furniture by their names, except those around the article.
+
+    These have the ``main`` element or more than half of the text of the article
+    or page that they are in.  ``elements`` are in the order of the page.
+    """
+    for element in reversed(elements[1:]):
+        element.around.has_main |= element.has_main
+        if not element.replies:
+            element.around.size += element.size
+    regions = {id(elements[0]): elements[0]}
+    for element in elements[1:]:
+        region = regions[id(element.around)]
+        most = not element.replies and 2 * element.size > region.size
+        element.furniture |= element.around.furniture or element.named and not (element.has_main or most)
+        regions[id(element)] = element if element.article else region
+        element.in_article = not element.furniture and element.article or element.around.in_article
 
 
 def page_lines(page: str) -> list[Line]:
     """Strip the mark-up; unclosed and stray tags do no harm."""
-    lines = [Line(False, False)]
-    open_elements: list[tuple[str, bool, bool]] = []  # name, furniture, article, each with what is around it
+    elements = [Element("", None)]
+    lines = [Line(elements[0])]
+    open_elements = elements[:]
     links, position, size = 0, 0, len(page)
 
     def text(raw: str) -> None:
@@ -84,6 +136,8 @@ def page_lines(page: str) -> list[Line]:
             lines[-1].parts.append(raw)
             if links:
                 lines[-1].linked += len(raw.strip())
+            elif not open_elements[-1].furniture:
+                open_elements[-1].size += len(raw.strip())
 
     while position < size:
         tag = TOKEN.search(page, position)
@@ -96,9 +150,8 @@ def page_lines(page: str) -> list[Line]:
             continue
         if name == "a":
             links = 0 if closing else 1
-        around = open_elements[-1] if open_elements else ("", False, False)
         if closing:
-            at = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
+            at = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].name == name), None)
             if at is not None:
                 del open_elements[at:]
         elif name in SELF_CLOSED and attributes.endswith("/"):
@@ -108,14 +161,15 @@ def page_lines(page: str) -> list[Line]:
             position = end.end() if end else size
         elif name not in VOID:
             # a new block ends an open paragraph, a new item the item before it
-            if open_elements and (open_elements[-1][0] == "p" and name in BLOCKS or open_elements[-1][0] == name in ITEMS):
+            if open_elements[-1].name == "p" and name in BLOCKS or open_elements[-1].name == name in ITEMS:
                 open_elements.pop()
-                around = open_elements[-1] if open_elements else ("", False, False)
-            furniture, article = _role(name, attributes, around[2])
-            open_elements.append((name, around[1] or furniture, around[2] or article))
-        now = open_elements[-1] if open_elements else ("", False, False)
-        if name in BLOCKS or now[1:] != (lines[-1].furniture, lines[-1].in_article):
-            lines.append(Line(now[1], now[2]))
+            around = open_elements[-1]
+            elements.append(Element(name, around, *_role(name, attributes, around.in_article)))
+            open_elements.append(elements[-1])
+        now, before = open_elements[-1], lines[-1].element
+        if name in BLOCKS or now is not before and (now.furniture, now.in_article, now.aside) != (before.furniture, before.in_article, before.aside):
+            lines.append(Line(now))
+    _apply_names(elements)
     return lines
 
 

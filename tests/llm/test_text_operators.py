@@ -166,6 +166,20 @@ def test_main_text_goes_on_after_icons_and_has_formulas():
     assert html_text.main_text(page) == "Before the icon.\nIf x=1, stop."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content-sidebar-wrap"><main>{}</main><div class="sidebar">Other</div></div>',
+        '<div class="widget"><article>{}</article></div><div id="comments"><article>Nice!</article></div>',
+        '<div class="layout has-sidebar">{}<div class="sidebar">Other</div></div>',
+        '<main><div class="has-sidebar">{}</div><div id="comments"><p>Nice!</div></main>',
+    ],
+)
+def test_names_around_and_in_the_article_hide_nothing(page):
+    article = '<h1>Title</h1><p>The story that people came to read.</p><h2 id="social-media">Social media</h2><section id="social-media-2"><p>More of it.</p></section>'
+    assert html_text.main_text(page.format(article)) == "Title\nThe story that people came to read.\nSocial media\nMore of it."
+
+
 def test_fingerprints_recover_what_differs(spark):
     rows = [(1, [1, 2, 3], [2, 3, 4]), (2, [], []), (3, list(range(500)), list(range(100, 900))), (4, [7], [7])]
     pairs = spark.createDataFrame(rows, "pair int, a array<long>, b array<long>")
