@@ -3,7 +3,8 @@
 Mark-up is stripped so that each block element makes a line.  The lengths of the
 lines, summed over a sliding window, are near zero among menus and notices and
 rise steeply where the article starts.  The text between such a surge and the
-dive after it is kept, including its short lines.
+dive after it is kept, including its short lines.  After a gap, the article goes
+on in the element that holds it.
 
 Lines that can hold no article text count as empty: scripts and forms, page
 furniture by element (``nav``, ``footer``) or by name (``class="ad"``), and
@@ -16,6 +17,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 #: lines summed around each line
 WINDOW = 3
-#: an article goes on after a gap if what follows has at least this share of the longest part
+#: text outside the element that holds the longest part belongs to the article if it has at least this share of that part
 RESUME = 0.2
 
 # elements without text for readers, whose content is not mark-up
@@ -50,6 +53,8 @@ FURNITURE_NAMES = re.compile(
 REPLY_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE_ROLES = frozenset({"main", "article"})
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# elements that are parts of a text and do not hold all of it
+PARTS = HEADINGS | ITEMS | frozenset("blockquote dl ol p pre section ul".split())
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))")
@@ -173,8 +178,8 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
-def article_spans(lengths: list[int], resume: float = RESUME) -> list[tuple[int, int]]:
-    """Spans from surge to dive of the windowed lengths: the longest, and those with a share of its text."""
+def article_spans(lengths: list[int]) -> list[tuple[int, int, int]]:
+    """Spans from surge to dive of the windowed lengths, each after the length of its text."""
     reach = WINDOW // 2
     sums = [sum(lengths[max(0, i - reach) : i + reach + 1]) for i in range(len(lengths))]
     spans, start = [], None
@@ -184,8 +189,27 @@ def article_spans(lengths: list[int], resume: float = RESUME) -> list[tuple[int,
         elif not total and start is not None:
             spans.append((sum(lengths[start:i]), start, i))
             start = None
-    most = max(spans, default=(0, 0, 0))[0]
-    return [(a, b) for total, a, b in spans if total >= resume * most]
+    return spans
+
+
+def _around(element: Element) -> Iterator[Element]:
+    """The element and all that it is in, from the inside out."""
+    while element is not None:
+        yield element
+        element = element.around
+
+
+def _holder(lines: list[Line], lengths: list[int], first: int, last: int) -> Element:
+    """The innermost element with more than half of a span's text that is more than a part of that text."""
+    n_lines = Counter(id(e) for line in lines for e in _around(line.element))
+    held: Counter[int] = Counter()
+    for line, length in zip(lines[first:last], lengths[first:last], strict=True):
+        held.update({id(e): length for e in _around(line.element)})
+    most = {id(e): e for line in lines[first:last] for e in _around(line.element) if 2 * held[id(e)] > sum(lengths[first:last])}
+    holder = max(most.values(), key=lambda e: len(list(_around(e))))
+    while holder.around is not None and (holder.name in PARTS or n_lines[id(holder)] == 1):
+        holder = holder.around
+    return holder
 
 
 def main_text(page: str | None) -> str:
@@ -202,9 +226,17 @@ def main_text(page: str | None) -> str:
         0 if line.furniture or (named and not line.in_article) or (not named and 2 * line.linked > len(words)) else len(words)
         for words, line in kept
     ]
+    spans = article_spans(lengths)
+    most, first, last = max(spans, default=(0, 0, 0))
     # within a named article, text goes on after any gap
-    spans = article_spans(lengths, 0 if named else RESUME)
-    return "\n".join(kept[i][0] for a, b in spans for i in range(a, b) if lengths[i])
+    if not named and any(total < RESUME * most for total, _, _ in spans):
+        lines = [line for _, line in kept]
+        holder = _holder(lines, lengths, first, last)
+        for total, a, b in spans:
+            for i in range(a, b):
+                if total < RESUME * most and holder not in _around(lines[i].element):
+                    lengths[i] = 0
+    return "\n".join(words for (words, _), length in zip(kept, lengths, strict=True) if length)
 
 
 def extract_text(page: str = "html") -> Column:

@@ -180,6 +180,15 @@ def test_names_around_and_in_the_article_hide_nothing(page):
     assert html_text.main_text(page.format(article)) == "Title\nThe story that people came to read.\nSocial media\nMore of it."
 
 
+@pytest.mark.parametrize("part", ["<p>{}</p>", "<div>{}</div>", "<section><p>{}</p></section>", "{}<br>"])
+def test_main_text_goes_on_after_a_gap_in_the_same_element(part):
+    links = '<p><a href="/">Other story</a></p>' * 4
+    texts = ["word " * 300 + "a", "word " * 300 + "b", "The end."]
+    first, second, end = map(part.format, texts)
+    page = f"<div><p>Elsewhere.</p></div>{links}<div>{first}{second}{links}{end}</div>{links}<div><p>Elsewhere.</p></div>"
+    assert html_text.main_text(page) == "\n".join(texts)
+
+
 def test_fingerprints_recover_what_differs(spark):
     rows = [(1, [1, 2, 3], [2, 3, 4]), (2, [], []), (3, list(range(500)), list(range(100, 900))), (4, [7], [7])]
     pairs = spark.createDataFrame(rows, "pair int, a array<long>, b array<long>")
