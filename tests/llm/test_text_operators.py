@@ -202,6 +202,25 @@ def test_licenses(spark, docs):
     assert sorted((r.doc_id, r.position, r.family) for r in found.collect()) == [(0, 1, "mit"), (3, 0, "cc-by-nc")]
 
 
+def test_wrapped_licenses(spark, docs):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *
+ * 1. Redistributions of source code must retain the above copyright notice, this"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or"""
+    narrow = "\n".join(mit.replace("\n", " ").split(" ")[:22])
+    texts = [f"A tool.\n\n{mit}", bsd, f"{gpl}\n\n{mit}", narrow, f"{mit}\nReleased under the MIT License."]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.fit_licenses(spark, docs))
+    assert sorted((r.doc_id, r.position, r.family) for r in found.collect()) == [
+        (0, 2, "mit"), (1, 0, "bsd"), (2, 0, "gpl"), (2, 4, "mit"), (3, 0, "mit"), (4, 0, "mit"), (4, 3, "mit"),
+    ]
+
+
 def test_quality_on_held_out_documents(spark, small_dir):
     docs, labels = spark.read.parquet(f"{small_dir}/documents.parquet"), spark.read.parquet(f"{small_dir}/labels.parquet")
     model = quality.fit_quality(docs, labels)
