@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mkopo.llm import exact_duplicates, html_text, licenses, near_duplicates, packing, pieces, quality, url_filter, warc
+from mkopo.llm import exact_duplicates, html_text, licenses, near_duplicates, packing, pieces, quality, url_filter, warc, word_bpe
 from mkopo.session import scratch_path
 from mkopo.sources.tables import read_table
 
@@ -48,6 +48,17 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document into lower-case word tokens and back, as digests to compare with other encoders."""
+    coded = word_bpe.encode_and_decode(read_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     return packing.pack(packing.cut_documents(read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json")))

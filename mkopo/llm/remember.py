@@ -10,14 +10,18 @@ class UnevenSpaces(ValueError):
 
 
 class Remember(dict):
-    """Computes missing values; keeps the first ``most`` of them, which hold the frequent keys."""
+    """Computes missing values; keeps the first ``most`` of them, which hold the frequent keys.
 
-    def __init__(self, compute: Callable, most: int):
+    Keys of more than ``longest`` characters are computed each time, so that the
+    memory is bounded in bytes as well.
+    """
+
+    def __init__(self, compute: Callable, most: int, longest: int | None = None):
         super().__init__()
-        self.compute, self.most = compute, most
+        self.compute, self.most, self.longest = compute, most, longest
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) < self.most:
+        if len(self) < self.most and (self.longest is None or len(key) <= self.longest):
             self[key] = value
         return value
