@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mkopo.llm import exact_duplicates, html_text, licenses, near_duplicates, packing, pieces, quality, url_filter, warc, word_bpe
+from mkopo.llm import exact_duplicates, html_text, licenses, near_duplicates, packing, pieces, quality, ranked_search, url_filter, warc, word_bpe
 from mkopo.session import scratch_path
 from mkopo.sources.tables import read_table
 
@@ -99,3 +99,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", quality.held_out().alias("held_out"), quality.quality_score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item, to find texts that give its content away."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
