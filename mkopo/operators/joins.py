@@ -37,14 +37,16 @@ def skew_safe_join(
     """Join ``facts`` to ``dims`` on ``key`` with hot keys broadcast.
 
     ``hot`` lists the hot keys (at most a few hundred, see :func:`hot_keys`).
-    Fact rows with a null key never match and take the cold path.
+    Fact rows with a null key never match.  They go with the hot ones, so that
+    they are not all shuffled to one task.
     """
     if hot is None:
         return facts.join(dims, key, how)
     hot_list = hot.withColumn("_hot", F.lit(True))
     tagged = facts.join(F.broadcast(hot_list), key, "left")
-    hot_facts = tagged.filter(F.col("_hot")).drop("_hot")
-    cold_facts = tagged.filter(F.col("_hot").isNull()).drop("_hot")
+    stays = F.col("_hot").isNotNull() | F.col(key).isNull()
+    hot_facts = tagged.filter(stays).drop("_hot")
+    cold_facts = tagged.filter(~stays).drop("_hot")
     hot_dims = dims.join(F.broadcast(hot.select(key)), key, "left_semi")
     cold_dims = dims.join(F.broadcast(hot.select(key)), key, "left_anti")
     return cold_facts.join(cold_dims, key, how).unionByName(

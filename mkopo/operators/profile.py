@@ -50,22 +50,69 @@ def first_rows(df: DataFrame, key: str = ROLES.key, n: int = 5) -> DataFrame:
     return df.orderBy(key).limit(n)
 
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float], at_once: int = 5_000_000, accuracy: int = 10_000) -> dict[str, list[float] | None]:
+    """Quantiles that interpolate linearly at (count - 1) * share, for tables of any size.
+
+    Spark's exact percentiles keep a counter for each distinct value in one task.
+    So for a column of more than ``at_once`` values, approximate quantiles first
+    close in on each exact one from both sides, in passes without a shuffle of rows,
+    until few enough values lie between.  A column without values has None.
+    """
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    sizes = values.agg(*[F.count(c).alias(c) for c in columns]).first()
+    # for each quantile: the bounds it lies in, the number of values below them, and within
+    spans = {(c, s): (-math.inf, math.inf, 0, sizes[c]) for c in columns for s in shares if sizes[c]}
+    # the places, from 0, of the two values around each quantile
+    places = {(c, s): (place := math.floor((sizes[c] - 1) * s), min(place + 1, sizes[c] - 1)) for c, s in spans}
+
+    def within(key: tuple[str, float]) -> F.Column:
+        low, high = spans[key][:2]
+        return F.when(F.col(key[0]).between(low, high), F.col(key[0]))
+
+    wide = {key for key, span in spans.items() if span[3] > at_once}
+    while wide:
+        keys, cuts = list(wide), []
+        for key in keys:
+            _, _, below, size = spans[key]
+            sides = [max(0.0, (places[key][0] - below) / size - 2 / accuracy), min(1.0, (places[key][1] - below) / size + 2 / accuracy)]
+            cuts.append(F.percentile_approx(within(key), sides, accuracy))
+        bounds = values.agg(*cuts).first()
+        counts = values.agg(
+            *[F.array(F.count_if(F.col(c) < low), F.count_if(F.col(c).between(low, high))) for (c, _), (low, high) in zip(keys, bounds, strict=True)]
+        ).first()
+        for key, (low, high), (below, size) in zip(keys, bounds, counts, strict=True):
+            closer = size < spans[key][3] and below <= places[key][0] and places[key][1] < below + size
+            if closer:
+                spans[key] = (low, high, below, size)
+            if not closer or size <= at_once or low == high:
+                wide.remove(key)
+    found: dict[str, list[float] | None] = {c: [] if sizes[c] else None for c in columns}
+    if not spans:
+        return found
+    picked = values.select(*[within(key).alias(f"v{i}") for i, key in enumerate(spans)])
+    aggs = []
+    for i, (key, (_, _, below, size)) in enumerate(spans.items()):
+        # half a place on, so that rounding cannot reach a neighbour
+        aggs += [F.expr(f"percentile_disc(double('{(place - below + 0.5) / size!r}')) WITHIN GROUP (ORDER BY v{i})") for place in places[key]]
+    pair = iter(picked.agg(*aggs).first())
+    for c, s in spans:
+        low, high, part = next(pair), next(pair), (sizes[c] - 1) * s % 1
+        found[c].append(low if low == high else (1 - part) * low + part * high)
+    return found
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE_COLUMNS, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, quartiles, max per numeric column.
 
-    Exact quartiles interpolate linearly at (count - 1) p (Spark's
-    ``percentile``, which keeps one counter per distinct value).  With
-    ``exact=False`` quartiles come from ``percentile_approx`` with rank
-    error at most count / ``accuracy``.
+    Exact quartiles interpolate linearly at (count - 1) p (see
+    :func:`exact_quantiles`).  With ``exact=False`` quartiles come from
+    ``percentile_approx`` with rank error at most count / ``accuracy``.
     """
     aggs = []
+    quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75]) if exact else {}
     for c in columns:
         x = F.col(c).cast("double")
-        q = (
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-            if exact
-            else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-        )
+        q = F.lit(quartiles[c] or [None] * 3).cast("array<double>") if exact else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
         aggs += [
             F.count(x).alias(f"{c}__count"),
             F.avg(x).alias(f"{c}__mean"),
@@ -219,16 +266,10 @@ def boxplot_outliers(df: DataFrame, columns: Sequence[str] = AMOUNT_COLUMNS, exa
     Pass 1 finds the quartiles (exact or approximate); pass 2 takes the
     whiskers and outlier counts given those quartiles, exactly.
     """
-    qs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        q = (
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.75)))
-            if exact
-            else F.percentile_approx(x, [0.25, 0.75], accuracy)
-        )
-        qs.append(q.alias(c))
-    quart = df.agg(*qs).first()
+    if exact:
+        quart = exact_quantiles(df, columns, [0.25, 0.75])
+    else:
+        quart = df.agg(*[F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], accuracy).alias(c) for c in columns]).first()
     aggs = []
     fences = {}
     for c in columns:

@@ -31,8 +31,11 @@ def conform_requests(requests: DataFrame, fields: Sequence[str] = REQUEST_FIELDS
     their error and get null fields.  Rows are not de-duplicated here.
     """
     schema = "struct<" + ",".join(f"`{f}`:string" for f in fields) + ">"
-    # the strict parser refuses single quotes; nothing may follow the object
-    whole = F.json_object_keys(payload).isNotNull() & F.try_parse_json(payload).isNotNull() & F.col(payload).rlike(r"\}\s*$")
+    # the strict parser refuses single quotes, but reads the first value of a text
+    # only; what is a single value also fits as one inside an array and an object
+    in_array, in_object = F.concat(F.lit("["), payload, F.lit("]")), F.concat(F.lit('{"p":'), payload, F.lit("}"))
+    single = F.try_parse_json(in_array).isNotNull() & F.try_parse_json(in_object).isNotNull() & (F.json_array_length(in_array) == 1)
+    whole = F.json_object_keys(payload).isNotNull() & single
     parsed = requests.withColumn("_obj", F.coalesce(whole, F.lit(False))).withColumn(
         "_p", F.from_json(payload, schema)
     )

@@ -94,16 +94,16 @@ def complete_cases(spark, data_dir):
 
 
 def latest_dataset_scan(spark, data_dir, folder: str = PROCESSED_FOLDER):
-    """Newest processed dataset in ``folder`` according to the file listing."""
-    listing = read_table(spark, data_dir, "dataset_files")
-    chosen = datasets.latest_dataset(listing, folder)
-    if chosen.isEmpty():
-        raise FileNotFoundError(f"no processed dataset in {folder}")
+    """Newest processed dataset in ``folder`` according to the file listing; fails when it has no rows."""
+    chosen = materialize(datasets.latest_dataset(read_table(spark, data_dir, "dataset_files"), folder), "latest-dataset")
+    path = datasets.only_path(chosen, folder)
+    if datasets.rows_of_dataset(read_table(spark, data_dir, "dataset_rows"), path).isEmpty():
+        raise ValueError(f"the newest dataset {path} has no rows")
     return chosen
 
 
 def csv_sink(spark, data_dir):
-    rows = deduped_lazy(spark, data_dir)
+    rows = deduped(spark, data_dir)
     path = scratch_path(spark, "csv-sink")
     sinks.write_csv(rows, path)
     return sinks.read_csv(spark, path, rows.schema)
