@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: scratch folders that this process named
+_own: set[str] = set()
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -37,17 +40,34 @@ def work_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused path under the work folder."""
-    return f"{work_dir(spark)}/mkopo/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/mkopo/{name}-{uuid.uuid4().hex[:12]}"
+    _own.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a finished intermediate table: a folder that :func:`scratch_path` named in this process.
+
+    Only do so once nothing reads it any more, also not to recover lost tasks:
+    what was derived from it must have been written.
+    """
+    if path not in _own:
+        raise ValueError(f"{path} is no scratch folder of this process")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _own.remove(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the work folder and read it back.
 
     This cuts the lineage: later jobs read the written columns (with pruning
     and pushdown) instead of recomputing shuffles, and a lost executor costs
-    a re-read, not a recomputation of the whole plan.
+    a re-read, not a recomputation of the whole plan.  ``path`` may come from
+    :func:`scratch_path`, to discard the table later.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = path or scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
