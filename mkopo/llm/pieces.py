@@ -15,6 +15,7 @@ starts and reaches the executors as a broadcast of its bytes.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,12 +26,13 @@ import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from mkopo.llm.documents import small_batches
 from mkopo.llm.remember import Remember, UnevenSpaces
 
 #: SentencePiece writes a space as this character
 SPACE = "▁"
-#: words, and pairs of tokens, remembered per Python worker
-REMEMBERED = 400_000
+#: words, and pairs of tokens, remembered per Python worker, and the longest of these words
+REMEMBERED, LONGEST = 250_000, 32
 
 
 class PieceCodec:
@@ -54,7 +56,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         #: whether two tokens stay as they are when their joint text is merged
         self.compatible = Remember(lambda pair: self.merge("".join(pair)) == [*pair], REMEMBERED)
-        self.words = Remember(self.after_space, REMEMBERED)
+        self.words = Remember(self.after_space, REMEMBERED, LONGEST)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best neighbours until none is left."""
@@ -107,22 +109,22 @@ class PieceCodec:
         words = re.findall(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n", text)
         return list(chain.from_iterable(map(self.spaced_word, words)))
 
-    def after_space(self, text: str) -> list[int]:
-        """Ids of a word and the one space before it, which may share a piece with other spaces."""
+    def after_space(self, text: str) -> bytes:
+        """Packed ids of a word and the one space before it, which may share a piece with other spaces."""
         if not text or SPACE in text:
             raise UnevenSpaces
-        return self.word(SPACE + text) if "\n" not in text else self.line(SPACE + text)
+        return array("i", self.word(SPACE + text) if "\n" not in text else self.line(SPACE + text)).tobytes()
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         if not text:
-            return []
+            return np.empty(0, np.int32)
         try:
-            return list(chain.from_iterable(map(self.words.__getitem__, text.split(" "))))
+            return np.frombuffer(b"".join(map(self.words.__getitem__, text.split(" "))), np.int32)
         except UnevenSpaces:
-            return self.line(SPACE + text.replace(" ", SPACE))
+            return np.array(self.line(SPACE + text.replace(" ", SPACE)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return self.library.decode(ids)
+    def decode(self, ids: np.ndarray) -> str:
+        return self.library.decode(ids.tolist())
 
 
 @lru_cache(maxsize=1)
@@ -144,10 +146,8 @@ def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = codec(model.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [pieces.encode(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "ids": [np.array(x, np.int32) for x in ids], "decoded": [pieces.decode(x) for x in ids]}
-            )
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "decoded": [pieces.decode(x) for x in ids]})
 
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")
