@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from mkopo.llm.graph import components
 from mkopo.llm.shingles import EMPTY, mix, shingle_set
-from mkopo.session import materialize
+from mkopo.session import discard, materialize, scratch_path
 
 SKETCH = 64
 RUN = 3
@@ -167,15 +167,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     )
     entries = classes.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
     shared = entries.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("key")
-    listed = materialize(entries.join(shared, "key", "left_semi"), "lists")
+    spark = docs.sparkSession
+    every, possible_only = scratch_path(spark, "lists"), scratch_path(spark, "lists")
+    listed = materialize(entries.join(shared, "key", "left_semi"), "lists", every)
 
     sets = materialize(_sets(docs.join(listed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "sets")
     shingles = sets.select("id", F.explode("hashes").alias("hash"))
     own = shingles.groupBy("hash").agg(F.min("id").alias("id"), F.count("*").alias("n")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
     t = threshold
     listed = materialize(
-        listed.join(own, "id", "left").fillna(0, ["own"]).filter(F.col("own") <= (1 - t) * F.col("n") + 1e-9), "lists"
+        listed.join(own, "id", "left").fillna(0, ["own"]).filter(F.col("own") <= (1 - t) * F.col("n") + 1e-9), "lists", possible_only
     )
+    discard(spark, every)
 
     def possible(other: str) -> F.Column:
         """The shingles that both may share suffice for the threshold."""
@@ -198,6 +201,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     groups = components(links)
     placed = listed.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = materialize(placed, "lists")
+    discard(spark, possible_only)
     main = (
         placed.groupBy("key", "component")
         .count()
