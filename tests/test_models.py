@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mkopo.operators import metrics, scoring
+from mkopo.plans import jobs
 from mkopo.plans import training as tr
 from mkopo.plans import training_jobs as tj
 from mkopo.schema import FEATURE_COLUMNS
@@ -55,3 +56,13 @@ def test_saved_champion_scores_as_before(spark, tmp_path, monkeypatch):
 def test_fitted_features_ignore_the_test_rows(spark, small_dir):
     found = tj.train_fitted_features(spark, small_dir).agg(F.count("total_amount"), F.count("is_high_risk"), F.count("*")).first()
     assert 0 < found[0] < found[2] and found[1] > 0
+
+
+def test_requests_are_scored_by_a_champion_trained_for_them(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tj, "FOLDS", 2)
+    grids = {"LogisticRegression": {"C": [1.0], "max_iter": [50]}, "DecisionTree": {"max_depth": [3]}, "RandomForest": {"n_estimators": [4], "max_depth": [3]}}
+    monkeypatch.setattr(tr, "PARAM_GRIDS", grids)
+    scores = tj.score_with_champion(spark, small_dir)
+    assert scores.count() == jobs.conform_features(spark, small_dir).count()
+    assert scores.filter("(error IS NULL) != (risk_probability BETWEEN 0 AND 1 AND risk_class IN (0, 1))").isEmpty()
+    assert scores.filter("error IS NOT NULL AND risk_probability IS NOT NULL").isEmpty()
