@@ -31,8 +31,8 @@ from mkopo.llm.remember import Remember, UnevenSpaces
 
 #: SentencePiece writes a space as this character
 SPACE = "▁"
-#: words, and pairs of tokens, remembered per Python worker, and the longest of these words
-REMEMBERED, LONGEST = 250_000, 32
+#: words remembered per Python worker, the longest of them, and pairs of tokens
+REMEMBERED, LONGEST, PAIRS = 600_000, 32, 250_000
 
 
 class PieceCodec:
@@ -55,7 +55,7 @@ class PieceCodec:
                 self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         #: whether two tokens stay as they are when their joint text is merged
-        self.compatible = Remember(lambda pair: self.merge("".join(pair)) == [*pair], REMEMBERED)
+        self.compatible = Remember(lambda pair: self.merge("".join(pair)) == [*pair], PAIRS)
         self.words = Remember(self.after_space, REMEMBERED, LONGEST)
 
     def merge(self, text: str) -> list[str]:
