@@ -51,13 +51,21 @@ def url_tokens(host: str = "host", path: str = "path") -> Column:
     return F.array_distinct(F.concat(F.filter(labels, lambda t: t != "host:"), parts))
 
 
-def mine_block_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, longest: int = 3) -> list[tuple[tuple[str, ...], float]]:
+def mine_block_rules(
+    labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, longest: int = 3, min_urls: int = 5
+) -> list[tuple[tuple[str, ...], float]]:
     """Token combinations that go with unwanted URLs, each with its confidence.
 
     ``labelled`` has ``tokens`` (array) and ``unwanted`` (boolean).  Support is a
     share of the labelled URLs, so at most ``1 / min_support`` times the
     combinations within one URL can be frequent, whatever the number of URLs.
+    No rule rests on fewer than ``min_urls`` URLs, however few are labelled.
     """
+    count = labelled.count()
+    if count < min_urls:
+        return []
+    # half a URL less, so that rounding cannot ask for one more
+    min_support = max(min_support, (min_urls - 0.5) / count)
     baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(
