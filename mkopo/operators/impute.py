@@ -1,4 +1,4 @@
-"""k-nearest-neighbour imputation of numeric inputs, exact and blocked.
+"""k-nearest-neighbour imputation of numeric inputs, exact and bounded.
 
 For a missing column c of row r, donors are other rows with c present that
 share at least one present column with r.  The distance is
@@ -10,65 +10,146 @@ Without any donor the fill is the column mean.
 A brute-force search compares every incomplete row with every donor.  We
 avoid that pair explosion in two ways:
 
-* **Distinct vectors.**  Rows with the same values and missing pattern are
-  one donor; it keeps only its k smallest keys (``row_number() <= k``, which
-  Spark pre-limits per task, so a vector shared by millions of rows costs k
-  rows per task).  Incomplete rows are searched once per distinct vector.
-* **Certified band search.**  The distance is at least the difference in any
-  single shared column.  Donors are indexed by (missing pattern, column,
-  cell = floor(value / w)); a query joins only the three cells around its own
-  value, which contain every donor within distance w.  If its k-th nearest
-  candidate is within w the answer is exact; otherwise the query moves to
-  the next level with a ``growth`` times wider cell.  The last level covers
-  the whole value range, so every query ends exact.
-
-The blocked variant runs one level only and accepts whatever the block
-holds (falling back to the column mean), for very large tables.
+* **One entry for equal distances.**  Donors that agree in the columns shared
+  with a query are equally far from it, so an index entry for these values
+  needs only their k smallest keys (``row_number() <= k``, which Spark
+  pre-limits per task).  A country code that all rows have is one entry.
+  Incomplete rows are searched once per distinct vector.
+* **Growing cells.**  The distance is at least the difference in any shared
+  column.  The search starts with equal values, then looks into the cells of
+  width w around the query in all shared columns, which contain every donor
+  within distance w.  If the k-th nearest candidate is within w the answer is
+  exact; otherwise the query goes on with ``growth`` times wider cells.  A
+  query reaches wide cells only where donors are sparse, so the number of
+  candidates stays in line with the number of rows.
+
+The bounded variant stops at a given width and accepts what it has found, for
+very large tables with many isolated values.
 """
 
 from __future__ import annotations
 
-
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mkopo.session import materialize
 
 
-def _mask_expr(columns: Sequence[str]) -> F.Column:
-    expr = F.lit(0)
+def _present(mask: Column, i: int) -> Column:
+    return mask.bitwiseAND(1 << i) != 0
+
+
+def _vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Columns as doubles, NaN as null; ``_mask`` has a bit for each present one, ``_v0``... are the values or 0."""
+    x = df.withColumns({c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns})
+    mask = F.lit(0)
     for i, c in enumerate(columns):
-        expr = expr + F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
-    return expr
+        mask = mask + F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    return x.withColumn("_mask", mask).withColumns({f"_v{i}": F.coalesce(F.col(c), F.lit(0.0)) for i, c in enumerate(columns)})
+
+
+def _ranges(columns: Sequence[str]) -> list[Column]:
+    return [end for i, c in enumerate(columns) for end in (F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}"))]
+
+
+@dataclass
+class DonorIndex:
+    """Donors by the columns they share with a query, ready for any number of searches.
+
+    ``entries`` has one row per donor mask ``_p``, shared columns ``_s`` and
+    values ``_d0``... in these, with the k donors of smallest key in ``_near``.
+    """
+
+    entries: DataFrame
+    k: int
+    means: list[float | None]
+    lows: list[float | None]
+    highs: list[float | None]
+
+    def to_dict(self) -> dict:
+        return {"k": self.k, "means": self.means, "lows": self.lows, "highs": self.highs}
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, stats: dict) -> DonorIndex:
+        """Read entries that were written as Parquet; ``stats`` is the result of ``to_dict``."""
+        return cls(entries=spark.read.parquet(path), **stats)
+
+
+def index_donors(df: DataFrame, columns: Sequence[str], key: str, k: int = 5, masks: Sequence[int] | None = None) -> DonorIndex:
+    """Index the rows of ``df`` as donors for queries with the present columns ``masks`` (default: any)."""
+    m = len(columns)
+    full = (1 << m) - 1
+    masks = range(1, full) if masks is None else masks
+    vals = [f"_v{i}" for i in range(m)]
+    pool = _vectors(df.select(key, *columns), columns)
+    stats = pool.agg(*[F.avg(c).alias(f"avg{i}") for i, c in enumerate(columns)], *_ranges(columns)).first()
+
+    # what a donor can share with a query that lacks one of its columns
+    shares = {p: sorted({p & q for q in masks if p & q and p & ~q}) for p in range(1, full + 1)}
+    shares = {p: s for p, s in shares.items() if s}
+    shared = F.lit(None).cast("array<int>")
+    for p, s in shares.items():
+        shared = F.when(F.col("_mask") == p, F.array(*map(F.lit, s))).otherwise(shared)
+    first_keys = Window.partitionBy("_mask", *vals).orderBy(key)
+    entry = ["_p", "_s", *[f"_d{i}" for i in range(m)]]
+    entries = (
+        pool.select(key, "_mask", *vals)
+        .withColumn("_rn", F.row_number().over(first_keys))
+        .filter(F.col("_rn") <= k)
+        .select(F.col(key).alias("_id"), F.col("_mask").alias("_p"), F.array(*vals).alias("_values"), F.explode(shared).alias("_s"))
+        .withColumns({f"_d{i}": F.when(_present(F.col("_s"), i), F.col("_values")[i]).otherwise(F.lit(0.0)) for i in range(m)})
+        .withColumn("_rn", F.row_number().over(Window.partitionBy(*entry).orderBy("_id")))
+        .filter(F.col("_rn") <= k)
+        .groupBy(*entry)
+        .agg(F.collect_list(F.struct("_id", "_values")).alias("_near"))
+    )
+    return DonorIndex(
+        entries=materialize(entries, "knn-donors"),
+        k=k,
+        means=[stats[f"avg{i}"] for i in range(m)],
+        lows=[stats[f"min{i}"] for i in range(m)],
+        highs=[stats[f"max{i}"] for i in range(m)],
+    )
+
+
+def query_vectors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each distinct vector with missing columns, once for each of them (``_c``)."""
+    m = len(columns)
+    vec = ["_mask", *[f"_v{i}" for i in range(m)]]
+    missing = F.filter(F.array(*[F.when(~_present(F.col("_mask"), c), F.lit(c)) for c in range(m)]), lambda c: c.isNotNull())
+    queries = _vectors(df, columns).filter(F.col("_mask") != (1 << m) - 1).select(*vec).distinct()
+    return queries.select(*vec, F.explode(missing).alias("_c"))
+
 
+def near_donors(pending: DataFrame, entries: DataFrame, m: int, width: float) -> DataFrame:
+    """Candidate entries for each query vector and missing column ``_c``.
 
-def _search_plan(m: int) -> dict[int, list[tuple[int, int, int]]]:
-    """For each query mask: (missing column c, donor mask P, band column j)."""
+    With ``width`` 0 these have equal values in all shared columns, else they
+    are in the cells of that width around the query.
+    """
     full = (1 << m) - 1
-    plan = {}
-    for q in range(1, full):
-        entries = []
-        for c in range(m):
-            if q & (1 << c):
-                continue
-            for p in range(1, full + 1):
-                shared = p & q
-                if not p & (1 << c) or not shared:
-                    continue
-                j = (shared & -shared).bit_length() - 1
-                entries.append((c, p, j))
-        plan[q] = entries
-    return plan
-
-
-def _prepare(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    vals = [f"_v{i}" for i in range(len(columns))]
-    x = df.withColumns(
-        {c: F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")) for c in columns}
-    ).withColumn("_mask", _mask_expr(columns))
-    return x.withColumns({v: F.coalesce(F.col(c), F.lit(0.0)) for v, c in zip(vals, columns)})
+    cells = [f"_cell{i}" for i in range(m)]
+    probes = (
+        pending.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in range(1, full + 1)])))
+        .withColumn("_s", F.col("_mask").bitwiseAND(F.col("_p")))
+        .filter((F.col("_s") != 0) & (F.col("_p").bitwiseAND(F.expr("shiftleft(1, _c)")) != 0))
+    )
+
+    def cell(value: str) -> Column:
+        return F.floor(F.col(value) / F.lit(width)) if width else F.col(value)
+
+    for i in range(m):
+        here = cell(f"_v{i}")
+        if width:
+            around = F.when(_present(F.col("_s"), i), F.array(here - 1, here, here + 1)).otherwise(F.array(F.lit(0).cast("long")))
+            probes = probes.withColumn(cells[i], F.explode(around))
+        else:
+            probes = probes.withColumn(cells[i], F.when(_present(F.col("_s"), i), here).otherwise(F.lit(0.0)))
+    index = entries.withColumns({cells[i]: cell(f"_d{i}") for i in range(m)})
+    return probes.join(index, ["_p", "_s", *cells]).drop(*cells)
 
 
 def knn_impute(
@@ -76,159 +157,82 @@ def knn_impute(
     columns: Sequence[str],
     key: str,
     k: int = 5,
-    exact: bool = True,
     first_width: float = 1.0,
-    growth: float = 64.0,
-    block_width: float = 1000.0,
-    donors: DataFrame | None = None,
+    growth: float = 16.0,
+    max_width: float | None = None,
+    donors: DonorIndex | None = None,
 ) -> DataFrame:
     """Fill missing ``columns`` of each row from its k nearest donors.
 
     Returns every column of ``df`` with ``columns`` as doubles (NaN counts as
     missing); present values are unchanged.  Donors come from ``df`` itself
-    or, when given, from ``donors`` (for instance training rows imputing test
-    rows).  ``exact=False`` searches a single block of width ``block_width``
-    around each row (approximate).
+    or, when given, from an index of other rows (for instance training rows
+    imputing test rows), which then also sets ``k``.  ``first_width`` should be
+    near the distance of neighbouring values where these are dense.  With
+    ``max_width`` the search ends at cells of that width (approximate).
     """
     columns = list(columns)
     m = len(columns)
     full = (1 << m) - 1
-    vals = [f"_v{i}" for i in range(m)]
+    vec = ["_mask", *[f"_v{i}" for i in range(m)]]
     passthrough = list(df.columns)
-    x = _prepare(df, columns)
-    pool = x if donors is None else _prepare(donors.select(key, *columns), columns)
-    vec = ["_mask", *vals]
-
-    stats = pool.agg(
-        *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(columns)],
-        *[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)],
-        *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)],
-    ).first()
-    means = [stats[f"mean{i}"] for i in range(m)]
-    if x.filter(F.col("_mask") != full).isEmpty():
+    x = _vectors(df, columns)
+
+    pending = materialize(query_vectors(df, columns), "knn-pending")
+    own = pending.groupBy("_mask").agg(*_ranges(vec[1:])).collect()
+    if not own:
         return x.select(*passthrough)
-    los = [stats[f"lo{i}"] for i in range(m)]
-    his = [stats[f"hi{i}"] for i in range(m)]
-    if donors is not None:
-        own = x.agg(
-            *[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)],
-            *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)],
-        ).first()
-        los = [min(v for v in (a, own[f"lo{i}"]) if v is not None) if (a is not None or own[f"lo{i}"] is not None) else None for i, a in enumerate(los)]
-        his = [max(v for v in (a, own[f"hi{i}"]) if v is not None) if (a is not None or own[f"hi{i}"] is not None) else None for i, a in enumerate(his)]
-    # widest distance along any single column: the last search level covers it
-    spread = max([hi - lo for lo, hi in zip(los, his) if lo is not None] or [0.0])
-
-    # distinct donor vectors, each with its k smallest keys
-    first_keys = Window.partitionBy(*vec).orderBy(key)
-    donors = (
-        pool.select(key, *vec)
-        .withColumn("_rn", F.row_number().over(first_keys))
-        .filter(F.col("_rn") <= k)
-        .groupBy(*vec)
-        .agg(F.sort_array(F.collect_list(key)).alias("_ids"))
-    )
-    donors = materialize(donors, "knn-donors")
-
-    # (query vector, missing column) pairs still to answer
-    plan = _search_plan(m)
-    plan_map = F.create_map(
-        *[
-            item
-            for q, entries in plan.items()
-            for item in (
-                F.lit(q),
-                F.array(*[F.struct(F.lit(c).alias("c"), F.lit(p).alias("p"), F.lit(j).alias("j")) for c, p, j in entries])
-                if entries
-                else F.array().cast("array<struct<c:int,p:int,j:int>>"),
-            )
-        ]
-    )
-    queries = x.filter(F.col("_mask") != full).select(*vec).distinct()
-    pending = queries.select(
-        *vec,
-        F.explode(F.array(*[F.when((F.col("_mask").bitwiseAND(1 << c)) == 0, F.lit(c)) for c in range(m)])).alias("_c"),
-    ).filter(F.col("_c").isNotNull())
-    pending = materialize(pending, "knn-pending")
-
-    if exact:
-        widths = []
-        w = first_width
-        while True:
-            widths.append(w)
-            if w > spread:
-                break
-            w *= growth
-    else:
-        widths = [block_width]
-
-    q_arr = F.array(*[F.col(v) for v in vals])
+    if donors is None:
+        donors = index_donors(df, columns, key, k, [row["_mask"] for row in own])
+    k = donors.k
+
+    # widest distance along any single column: the last cells cover it
+    spread = 0.0
+    for i in range(m):
+        ends = [donors.lows[i], donors.highs[i], *[row[f"{f}{i}"] for row in own if row["_mask"] >> i & 1 for f in ("min", "max")]]
+        ends = [end for end in ends if end is not None]
+        spread = max(spread, max(ends, default=0.0) - min(ends, default=0.0))
+    widths = [0.0, first_width]
+    while widths[-1] <= spread and (max_width is None or widths[-1] * growth <= max_width):
+        widths.append(widths[-1] * growth)
+
     answered = []
-    for level, w in enumerate(widths):
-        last = level == len(widths) - 1
-        probes = (
-            pending.withColumn("_e", F.explode(plan_map[F.col("_mask")]))
-            .filter(F.col("_e.c") == F.col("_c"))
-            .select(*vec, "_c", F.col("_e.p").alias("_p"), F.col("_e.j").alias("_j"))
-            .withColumn("_qj", F.element_at(q_arr, F.col("_j") + 1))
-            .withColumn("_cell", F.explode(F.array(*[F.floor(F.col("_qj") / F.lit(w)) + d for d in (-1, 0, 1)])))
-        )
-        index = donors.select(
-            F.col("_mask").alias("_p"),
-            *[F.col(v).alias(f"_d{i}") for i, v in enumerate(vals)],
-            "_ids",
-            F.explode(
-                F.array(
-                    *[
-                        F.when(
-                            F.col("_mask").bitwiseAND(1 << i) != 0,
-                            F.struct(F.lit(i).alias("j"), F.floor(F.col(v) / F.lit(w)).alias("cell")),
-                        )
-                        for i, v in enumerate(vals)
-                    ]
-                )
-            ).alias("_ix"),
-        ).filter(F.col("_ix").isNotNull()).select(
-            "_p", *[f"_d{i}" for i in range(m)], "_ids", F.col("_ix.j").alias("_j"), F.col("_ix.cell").alias("_cell")
-        )
-        cand = probes.join(index, ["_p", "_j", "_cell"])
-        shared = F.col("_mask").bitwiseAND(F.col("_p"))
-        d2 = F.lit(0.0)
+    for width in widths:
+        candidates = near_donors(pending, donors.entries, m, width)
+        squares = F.lit(0.0)
         for i in range(m):
-            diff = F.col(vals[i]) - F.col(f"_d{i}")
-            d2 = d2 + F.when(shared.bitwiseAND(1 << i) != 0, diff * diff).otherwise(F.lit(0.0))
-        dist = F.sqrt(F.lit(float(m)) / F.bit_count(shared) * d2)
-        donor_val = F.element_at(F.array(*[F.col(f"_d{i}") for i in range(m)]), F.col("_c") + 1)
-        scored = cand.select(*vec, "_c", dist.alias("_dist"), donor_val.alias("_fill"), F.explode("_ids").alias("_id"))
+            difference = F.col(f"_v{i}") - F.col(f"_d{i}")
+            squares = squares + F.when(_present(F.col("_s"), i), difference * difference).otherwise(F.lit(0.0))
+        distance = F.sqrt(F.lit(float(m)) / F.bit_count("_s") * squares)
         nearest = Window.partitionBy(*vec, "_c").orderBy("_dist", "_id")
-        top = scored.withColumn("_rn", F.row_number().over(nearest)).filter(F.col("_rn") <= k)
-        summary = top.groupBy(*vec, "_c").agg(
-            F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_far"), F.avg("_fill").alias("_fill")
+        found = (
+            candidates.select(*vec, "_c", distance.alias("_dist"), F.explode("_near").alias("_donor"))
+            .select(*vec, "_c", "_dist", F.col("_donor._id").alias("_id"), F.element_at("_donor._values", F.col("_c") + 1).alias("_fill"))
+            .withColumn("_rn", F.row_number().over(nearest))
+            .filter(F.col("_rn") <= k)
+            .groupBy(*vec, "_c")
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("_dist").alias("_far"), F.avg("_fill").alias("_fill"))
         )
-        if last:
-            answered.append(summary.select(*vec, "_c", "_fill"))
+        if width == widths[-1]:
+            answered.append(found.select(*vec, "_c", "_fill"))
             break
-        summary = materialize(summary, "knn-level")
-        done = summary.filter((F.col("_n") >= k) & (F.col("_far") <= F.lit(w)))
-        answered.append(done.select(*vec, "_c", "_fill"))
-        pending = materialize(pending.join(done.select(*vec, "_c"), [*vec, "_c"], "left_anti"), "knn-pending")
+        certain = F.coalesce((F.col("_n") >= k) & (F.col("_far") <= F.lit(width)), F.lit(False))
+        level = materialize(pending.join(found, [*vec, "_c"], "left").withColumn("_done", certain), "knn-level")
+        answered.append(level.filter("_done").select(*vec, "_c", "_fill"))
+        pending = level.filter(~F.col("_done")).select(*vec, "_c")
         if pending.isEmpty():
             break
 
     fills = answered[0]
     for a in answered[1:]:
         fills = fills.unionByName(a)
-    wide = fills.groupBy(*vec).agg(
-        *[F.max(F.when(F.col("_c") == i, F.col("_fill"))).alias(f"_f{i}") for i in range(m)]
-    )
+    wide = fills.groupBy(*vec).agg(*[F.max(F.when(F.col("_c") == i, F.col("_fill"))).alias(f"_f{i}") for i in range(m)])
     incomplete = x.filter(F.col("_mask") != full).join(wide, vec, "left")
-    fill = {c: F.coalesce(F.col(c), F.col(f"_f{i}"), F.lit(means[i]).cast("double")) for i, c in enumerate(columns)}
+    fill = {c: F.coalesce(F.col(c), F.col(f"_f{i}"), F.lit(donors.means[i]).cast("double")) for i, c in enumerate(columns)}
     filled = incomplete.select(*[fill[c].alias(c) if c in fill else F.col(c) for c in passthrough])
     return x.filter(F.col("_mask") == full).select(*passthrough).unionByName(filled)
 
 
-def approx_knn_impute(df: DataFrame, columns: Sequence[str], key: str, k: int = 5, block_width: float = 1000.0) -> DataFrame:
-    """Blocked kNN: donors only from the cells around each row's value."""
-    return knn_impute(df, columns, key, k, exact=False, block_width=block_width)
-
-
+def approx_knn_impute(df: DataFrame, columns: Sequence[str], key: str, k: int = 5, max_width: float = 1000.0) -> DataFrame:
+    """kNN with donors from nearby cells only; rows without any get the column mean."""
+    return knn_impute(df, columns, key, k, max_width=max_width)

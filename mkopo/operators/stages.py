@@ -36,7 +36,7 @@ from mkopo.operators.encoding import (
     fit_standard_scaler,
     one_hot_columns,
 )
-from mkopo.operators.impute import knn_impute
+from mkopo.operators.impute import DonorIndex, index_donors, knn_impute
 from mkopo.operators.woe import WoeModel, fit_woe
 from mkopo.schema import ROLES, SERVED_CATEGORIES
 from mkopo.session import materialize
@@ -75,12 +75,12 @@ class WoeEncoder(Estimator):
 
 
 class KnnImputerModel(Model):
-    def __init__(self, donors: DataFrame, columns: Sequence[str], key: str, k: int):
+    def __init__(self, donors: DonorIndex, columns: Sequence[str], key: str):
         super().__init__()
-        self.donors, self.columns, self.key, self.k = donors, list(columns), key, k
+        self.donors, self.columns, self.key = donors, list(columns), key
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return knn_impute(df, self.columns, self.key, self.k, donors=self.donors)
+        return knn_impute(df, self.columns, self.key, donors=self.donors)
 
 
 class KnnImputer(Estimator):
@@ -91,8 +91,7 @@ class KnnImputer(Estimator):
         self.columns, self.key, self.k = list(columns), key, k
 
     def _fit(self, df: DataFrame) -> KnnImputerModel:
-        donors = materialize(df.select(self.key, *self.columns), "knn-fit-donors")
-        return KnnImputerModel(donors, self.columns, self.key, self.k)
+        return KnnImputerModel(index_donors(df, self.columns, self.key, self.k), self.columns, self.key)
 
 
 class PopulationScalerModel(Model):

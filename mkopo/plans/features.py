@@ -26,7 +26,7 @@ from mkopo.operators.encoding import (
     fit_standard_scaler,
     one_hot_columns,
 )
-from mkopo.operators.impute import knn_impute
+from mkopo.operators.impute import DonorIndex, index_donors, knn_impute
 from mkopo.operators.woe import WoeModel, fit_woe
 from mkopo.schema import (
     CUSTOMER_AGGREGATE_COLUMNS,
@@ -53,7 +53,7 @@ class FeatureState:
     woe: WoeModel
     scaler: ScalerModel | None
     aggregates: DataFrame | None  # customer, six aggregates, rows
-    donors: DataFrame  # training rows' numeric inputs for kNN
+    donors: DonorIndex  # training rows' numeric inputs for kNN
     categories: dict
 
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -83,15 +83,16 @@ class FeatureState:
         return self.finish(self.prepare(df), keep)
 
     def save(self, path: str) -> None:
-        spark = self.donors.sparkSession
+        spark = self.aggregates.sparkSession
         meta = {
             "woe": self.woe.to_dict(),
             "scaler": self.scaler.to_dict(),
             "categories": self.categories,
+            "donors": self.donors.to_dict(),
         }
         spark.createDataFrame([(json.dumps(meta),)], "state string").write.mode("errorifexists").json(f"{path}/state")
         self.aggregates.write.mode("errorifexists").parquet(f"{path}/customer_aggregates")
-        self.donors.write.mode("errorifexists").parquet(f"{path}/donors")
+        self.donors.entries.write.mode("errorifexists").parquet(f"{path}/donors")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, roles: Roles = ROLES) -> "FeatureState":
@@ -101,7 +102,7 @@ class FeatureState:
             woe=WoeModel.from_dict(meta["woe"]),
             scaler=ScalerModel.from_dict(meta["scaler"]),
             aggregates=spark.read.parquet(f"{path}/customer_aggregates"),
-            donors=spark.read.parquet(f"{path}/donors"),
+            donors=DonorIndex.load(spark, f"{path}/donors", meta["donors"]),
             categories={k: list(v) for k, v in meta["categories"].items()},
         )
 
@@ -127,13 +128,12 @@ def fit_features(
     require_columns(train, [roles.time, roles.customer, roles.amount])
     target = woe_target or roles.label
     woe = fit_woe(with_date_parts(train, roles), list(roles.woe_features), target, roles.key, bins).model
-    donors = materialize(train.select(roles.key, *roles.numeric), "feature-donors")
     state = FeatureState(
         roles=roles,
         woe=woe,
         scaler=None,
         aggregates=None,
-        donors=donors,
+        donors=index_donors(train, roles.numeric, roles.key),
         categories=categories or SERVED_CATEGORIES,
     )
     prepared = materialize(state.prepare(train), "features-prepared")

@@ -121,6 +121,23 @@ def test_knn_matches_brute_force(spark):
             assert got[key][c] == pytest.approx(want, rel=1e-9)
 
 
+def test_knn_candidates_grow_in_line_with_rows(spark):
+    """All rows share one country code, and some queries have nothing else to go by."""
+
+    def candidates(n):
+        rows = spark.range(n).select(
+            F.format_string("k%07d", "id").alias("k"),
+            F.when(F.col("id") % 10 != 0, F.col("id") * 1.5).alias("a"),
+            F.lit(256.0).alias("b"),
+        )
+        index = impute.index_donors(rows, ["a", "b"], "k")
+        queries = impute.query_vectors(rows, ["a", "b"])
+        sparse = spark.range(n // 10).select(F.lit(1).alias("_mask"), (F.col("id") * 15.0).alias("_v0"), F.lit(0.0).alias("_v1"), F.lit(1).alias("_c"))
+        return sum(impute.near_donors(q, index.entries, 2, w).count() for q in (queries, sparse) for w in (0.0, 1.0, 16.0))
+
+    assert candidates(8000) <= 4.4 * candidates(2000)
+
+
 def test_standard_scale_population(spark):
     df = spark.createDataFrame([(1.0, 4.0), (2.0, 4.0), (3.0, 4.0)], "x double, y double")
     got = encoding.standard_scale(df, ["x", "y"]).collect()
