@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mkopo.functions.timestamps import date_parts, local_wall_clock, whole_days_until
 from mkopo.operators import customer as cust
-from mkopo.operators import encoding, impute, metrics, profile, ranking, sampling, scoring, segment, woe
+from mkopo.operators import encoding, history, impute, metrics, profile, ranking, sampling, scoring, segment, woe
 from mkopo.plans import features as feat
 from mkopo.schema import (
     FEATURE_COLUMNS,
@@ -430,6 +430,11 @@ def score_reasons(spark, data_dir):
     return scoring.score_reasons(table, ROLES.key, coef)
 
 
+def customer_history_features(spark, data_dir):
+    """What was known of each transaction's customer before it, for training without a view of the future."""
+    return history.customer_history(deduped_lazy(spark, data_dir, [ROLES.customer, ROLES.amount, ROLES.time]))
+
+
 # ---------------------------------------------------------------- labelled rows, splits
 
 

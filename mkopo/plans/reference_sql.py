@@ -612,6 +612,22 @@ WITH fin AS (
 SELECT run_id, model_family, f1, CAST(rk AS INTEGER) AS rank, coalesce(rk = 1 AND f1 > 0, false) AS champion
 FROM (SELECT *, row_number() OVER (ORDER BY f1 DESC NULLS LAST, start_time, run_id) AS rk FROM fin)"""
 
+# ---------------------------------------------------------------- customer history
+
+CUSTOMER_HISTORY_FEATURES_SQL = _with(SCAN_CTE) + """
+SELECT TransactionId, CustomerId,
+       CASE WHEN known THEN coalesce(sum(Amount) OVER past, 0) END AS total_amount,
+       CASE WHEN known THEN avg(Amount) OVER past END AS avg_amount,
+       CASE WHEN known THEN count(Amount) OVER past END AS trans_count,
+       CASE WHEN known THEN coalesce(stddev_samp(Amount) OVER past, 0) END AS amount_std,
+       CASE WHEN known THEN min(Amount) OVER past END AS min_amount,
+       CASE WHEN known THEN max(Amount) OVER past END AS max_amount,
+       CASE WHEN known THEN (epoch_us(TransactionStartTime) - max(epoch_us(TransactionStartTime)) OVER past) // 86400000000
+       END AS days_since_last
+FROM (SELECT *, CustomerId IS NOT NULL AND TransactionStartTime IS NOT NULL AS known FROM dedup)
+WINDOW past AS (PARTITION BY CustomerId, known ORDER BY TransactionStartTime
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+
 # ---------------------------------------------------------------- scoring requests
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"

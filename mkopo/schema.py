@@ -71,6 +71,9 @@ ROLES = Roles()
 # Scoring snapshot for recency: 2025-07-02 05:13 in Nairobi, 02:13 UTC.
 SNAPSHOT = datetime(2025, 7, 2, 2, 13, tzinfo=timezone.utc)
 
+# Transactions from here on are new to the feature stages that score them.
+SCORING_START = datetime(2025, 6, 1, tzinfo=timezone.utc)
+
 LOCAL_ZONE = "Africa/Nairobi"
 
 # Category values of the served scoring layout, per input column, in binary

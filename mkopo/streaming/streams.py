@@ -16,14 +16,18 @@ on a cluster use the RocksDB state store provider.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mkopo.functions.timestamps import whole_days_until
 from mkopo.operators import scoring
-from mkopo.schema import RAW_TRANSACTION_SCHEMA, REQUEST_FIELDS, ROLES, SNAPSHOT
-from mkopo.sources.transactions import conform_raw
+from mkopo.plans.features import FeatureState, fit_features
+from mkopo.schema import RAW_TRANSACTION_SCHEMA, REQUEST_FIELDS, ROLES, SCORING_START, SNAPSHOT
+from mkopo.session import materialize, scratch_path
+from mkopo.sources.tables import read_table, table_path
+from mkopo.sources.transactions import conform_raw, dedupe_transactions, read_transactions
 
 HOURLY_LATENESS = "30 days"
 
@@ -49,9 +53,11 @@ def _batch_writer(output: str, split_rejects: str | None = None):
     folder this stream wrote for that same batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        folder = f"{output}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
         if split_rejects:
-            batch.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{split_rejects}/batch_id={batch_id}")
+            # from the written rows, so that the batch is computed once
+            batch.sparkSession.read.parquet(folder).filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{split_rejects}/batch_id={batch_id}")
 
     return write
 
@@ -144,8 +150,6 @@ def score_stream(requests: DataFrame, coef, intercept) -> DataFrame:
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    from mkopo.session import scratch_path
-
     base = scratch_path(spark, name)
     return f"{base}/output", f"{base}/checkpoint"
 
@@ -181,8 +185,6 @@ def stream_score(
     rejects: str | None = None,
     model_version: int = 1,
 ) -> DataFrame:
-    from mkopo.sources.tables import read_table
-
     if output is None:
         output, checkpoint = _paths(spark, "stream-score")
         rejects = output.rsplit("/", 1)[0] + "/rejects"
@@ -192,11 +194,63 @@ def stream_score(
     return spark.read.parquet(output).select("request_id", "received_at", "risk_probability", "risk_class", "error")
 
 
+def save_history_features(spark: SparkSession, data_dir: str, path: str, cut: datetime = SCORING_START) -> None:
+    """Fit all feature stages on the transactions before ``cut`` and save them."""
+    past = dedupe_transactions(read_transactions(spark, table_path(data_dir, "transactions")).filter(F.col(ROLES.time) < F.lit(cut)))
+    fit_features(materialize(past, "transactions-past")).save(path)
+
+
+def score_new_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    features: str | None = None,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    cut: datetime = SCORING_START,
+    model_version: int = 1,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Score raw transactions from ``cut`` on as they arrive.
+
+    ``features`` is a folder written by :func:`save_history_features`; without
+    one, the stages are fitted on the earlier transactions and saved first.
+    Scoring only reads them, so a transaction's score depends on nothing that
+    arrives with it.  With the same ``output`` and ``checkpoint``, a later call
+    goes on where the last one stopped.  Returns all scores so far.
+    """
+    if features is None:
+        features = scratch_path(spark, "history-features")
+        save_history_features(spark, data_dir, features, cut)
+    if output is None:
+        output, checkpoint = _paths(spark, "score-new-transactions")
+    state = FeatureState.load(spark, features)
+    coef, intercept = scoring.load_linear_model(read_table(spark, data_dir, "model_weights"), model_version)
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        # the feature stages read a batch several times
+        rows = materialize(batch, "new-transactions")
+        scores = scoring.score_rows(state.transform(rows), coef, intercept)
+        scores.select(ROLES.key, "risk_probability", "risk_class").write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    new = transaction_stream(spark, data_dir, files_per_batch=files_per_batch).filter(F.col(ROLES.time) >= F.lit(cut))
+    query = (
+        new.dropDuplicates([ROLES.key])
+        .writeStream.foreachBatch(score)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(output).select(ROLES.key, "risk_probability", "risk_class")
+
+
 __all__ = [
     "REQUEST_FIELDS",
     "customer_aggregates_stream",
     "hourly_counts_stream",
     "rfm_stream",
+    "save_history_features",
+    "score_new_transactions",
     "score_stream",
     "stream_customer_aggregates",
     "stream_hourly_counts",

@@ -113,3 +113,18 @@ def test_hourly_counts_keeps_rows_ten_days_late(spark, small_dir):
     assert got.agg({"transactions": "sum"}).first()[0] == jobs.deduped_lazy(spark, small_dir).filter(
         "TransactionStartTime IS NOT NULL"
     ).count() + 1
+
+
+def test_new_transactions_get_the_same_score_in_any_batch(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    streams.save_history_features(spark, odd_dir, f"{work}/features")
+    whole = streams.score_new_transactions(spark, odd_dir, f"{work}/features", f"{work}/whole", f"{work}/whole-ckpt")
+    folder = deliver(odd_dir, "transactions", 2, upto=1)
+    args = (f"{work}/features", f"{work}/parts", f"{work}/parts-ckpt")
+    streams.score_new_transactions(spark, folder, *args)
+    add_part(odd_dir, folder, "transactions", 2, 1)
+    parts = streams.score_new_transactions(spark, folder, *args)
+    new = jobs.deduped_lazy(spark, odd_dir).filter("TransactionStartTime >= timestamp'2025-06-01 00:00:00'")
+    assert parts.count() == new.count() > 0
+    want = {r.TransactionId: r.risk_probability for r in whole.collect()}
+    assert {r.TransactionId: r.risk_probability for r in parts.collect()} == pytest.approx(want, abs=1e-12)
