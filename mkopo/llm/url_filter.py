@@ -17,7 +17,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mkopo.session import materialize
+
 BLOCKED = "=blocked"
+TOGETHER = " + "
 
 
 def url_host(url: str = "url") -> Column:
@@ -51,6 +54,22 @@ def url_tokens(host: str = "host", path: str = "path") -> Column:
     return F.array_distinct(F.concat(F.filter(labels, lambda t: t != "host:"), parts))
 
 
+def merge_inseparable(labelled: DataFrame) -> DataFrame:
+    """Write tokens that occur in exactly the same URLs as one item, ``a + b``.
+
+    Apart, n such tokens would make 2^n equally frequent combinations.
+    ``labelled`` has ``tokens`` and ``unwanted``; the result has ``items`` in place of ``tokens``.
+    """
+    urls = materialize(labelled.select(F.expr("uuid()").alias("url_id"), "tokens", "unwanted"), "labelled-urls")
+    uses = urls.select("url_id", F.explode("tokens").alias("token"))
+    # two hashes and a count stand for the set of URLs
+    where = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("url_id")).alias("a"), F.bit_xor(F.xxhash64("url_id", F.lit(1))).alias("b")]
+    merged = uses.groupBy("token").agg(*where).groupBy("n", "a", "b").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    items = merged.select(F.array_join("tokens", TOGETHER).alias("item"), F.explode("tokens").alias("token"))
+    found = uses.join(items, "token").groupBy("url_id").agg(F.collect_set("item").alias("items"))
+    return urls.join(found, "url_id", "left").select(F.coalesce("items", F.array().cast("array<string>")).alias("items"), "unwanted")
+
+
 def mine_block_rules(
     labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.6, longest: int = 3, min_urls: int = 5
 ) -> list[tuple[tuple[str, ...], float]]:
@@ -60,20 +79,22 @@ def mine_block_rules(
     share of the labelled URLs, so at most ``1 / min_support`` times the
     combinations within one URL can be frequent, whatever the number of URLs.
     No rule rests on fewer than ``min_urls`` URLs, however few are labelled.
+    Tokens that always occur together count as one and stay together in a rule,
+    so that copies of a long URL do not make all combinations of its parts.
     """
     count = labelled.count()
     if count < min_urls:
         return []
     # half a URL less, so that rounding cannot ask for one more
     min_support = max(min_support, (min_urls - 0.5) / count)
-    baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens")).alias("items"))
+    baskets = merge_inseparable(labelled).select(F.when(F.col("unwanted"), F.array_append("items", BLOCKED)).otherwise(F.col("items")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(
         (F.col("consequent")[0] == BLOCKED) & (F.size("antecedent") <= longest)
     ).select("antecedent", "confidence")
     kept: dict[frozenset[str], float] = {}
     for row in sorted(rules.collect(), key=lambda r: (len(r.antecedent), sorted(r.antecedent))):
-        tokens = frozenset(row.antecedent)
+        tokens = frozenset(token for item in row.antecedent for token in item.split(TOGETHER))
         if not any(part < tokens and confidence >= row.confidence for part, confidence in kept.items()):
             kept[tokens] = row.confidence
     return [(tuple(sorted(tokens)), confidence) for tokens, confidence in kept.items()]
@@ -87,7 +108,7 @@ def matching_rule(urls: DataFrame, rules: list[tuple[tuple[str, ...], float]]) -
             uses[token] += 1
     index = defaultdict(list)
     for tokens, confidence in rules:
-        index[min(tokens, key=lambda t: (uses[t], t))].append((confidence, " + ".join(tokens), frozenset(tokens)))
+        index[min(tokens, key=lambda t: (uses[t], t))].append((confidence, TOGETHER.join(tokens), frozenset(tokens)))
     shared = urls.sparkSession.sparkContext.broadcast(dict(index))
 
     @F.pandas_udf("string")

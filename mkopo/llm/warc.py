@@ -36,6 +36,8 @@ DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: neighbouring records read together
 RECORDS_AT_ONCE = 200
+#: records that one task reads, unless that would take more than MOST_TASKS
+RECORDS_PER_TASK, MOST_TASKS = 10_000, 20_000
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -186,7 +188,7 @@ def parse_record(data: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Read every record of the archives listed in ``path``, with its payload.
+    """Read every record of the archives listed by ``path`` and number of ``records``, with its payload.
 
     A revisit has a null ``payload``; its digest and length are those of the
     page that it refers to.  A stored payload that does not match its digest
@@ -223,5 +225,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     names = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
     schema = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
+    # byte ranges are tiny rows, which Spark would otherwise put into one task
+    records = archives.agg(F.sum("records")).first()[0] or 0
+    tasks = min(MOST_TASKS, 1 + records // RECORDS_PER_TASK)
     found = archives.select("path").repartition("path").mapInPandas(spans, "path string, start long, sizes array<long>")
-    return found.repartition("path", "start").mapInPandas(read, schema)
+    return found.repartition(tasks, "path", "start").mapInPandas(read, schema)

@@ -16,3 +16,9 @@ def test_single_pages_make_no_rules(spark):
 def test_too_few_labels(spark):
     assert mine_block_rules(spark.createDataFrame([(["host:a"], True)] * 4, SCHEMA)) == []
     assert mine_block_rules(spark.createDataFrame([], SCHEMA)) == []
+
+
+def test_copies_of_a_long_url(spark):
+    long = ["host:spam", *[f"path:part{i}" for i in range(100)]]
+    rows = [(long, True)] * 6 + [([f"host:h{i}"], False) for i in range(50)] + [([], False), (None, True)]
+    assert mine_block_rules(spark.createDataFrame(rows, SCHEMA)) == [(tuple(sorted(long)), 1.0)]
