@@ -35,13 +35,17 @@ REQUEST_SCHEMA = "request_id bigint, received_at timestamp, payload string"
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of ``folder`` matching ``pattern`` in arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the files of ``folder`` matching ``pattern`` in arrival order.
+
+    A match may also be a folder, such as a table written by Spark; its part
+    files are then streamed.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.format(fmt).load(folder)
+    return reader.format(fmt).load(f"{folder.rstrip('/')}/{pattern}")
 
 
 def transaction_stream(spark: SparkSession, folder: str, pattern: str = "transactions*.parquet", fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:

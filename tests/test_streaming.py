@@ -1,5 +1,6 @@
 """Streams end equal to the batch jobs, across micro-batches and restarts."""
 
+import os
 import shutil
 import tempfile
 
@@ -128,3 +129,20 @@ def test_new_transactions_get_the_same_score_in_any_batch(spark, odd_dir):
     assert parts.count() == new.count() > 0
     want = {r.TransactionId: r.risk_probability for r in whole.collect()}
     assert {r.TransactionId: r.risk_probability for r in parts.collect()} == pytest.approx(want, abs=1e-12)
+
+
+def in_folders(src_dir: str, *tables: str) -> str:
+    """Copy tables as folders of two part files each, as Spark writes them."""
+    folder = tempfile.mkdtemp(prefix="stream-folders-")
+    for table in tables:
+        data = pq.read_table(f"{src_dir}/{table}.parquet")
+        step = -(-data.num_rows // 2)
+        for i in range(2):
+            os.makedirs(f"{folder}/{table}.parquet", exist_ok=True)
+            pq.write_table(data.slice(i * step, step), f"{folder}/{table}.parquet/part-{i}.parquet")
+    return folder
+
+
+def test_customer_aggregates_stream_reads_a_table_folder(spark, odd_dir):
+    got = streams.stream_customer_aggregates(spark, in_folders(odd_dir, "transactions"))
+    assert as_set(got, "CustomerId") == as_set(jobs.customer_aggregates(spark, odd_dir), "CustomerId")
