@@ -146,3 +146,9 @@ def in_folders(src_dir: str, *tables: str) -> str:
 def test_customer_aggregates_stream_reads_a_table_folder(spark, odd_dir):
     got = streams.stream_customer_aggregates(spark, in_folders(odd_dir, "transactions"))
     assert as_set(got, "CustomerId") == as_set(jobs.customer_aggregates(spark, odd_dir), "CustomerId")
+
+
+def test_hourly_counts_stream_reads_a_table_folder(spark, odd_dir):
+    got = streams.stream_hourly_counts(spark, in_folders(odd_dir, "transactions"))
+    timed = jobs.deduped_lazy(spark, odd_dir).filter("TransactionStartTime IS NOT NULL")
+    assert got.agg({"transactions": "sum"}).first()[0] == timed.count()
