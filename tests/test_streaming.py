@@ -152,3 +152,8 @@ def test_hourly_counts_stream_reads_a_table_folder(spark, odd_dir):
     got = streams.stream_hourly_counts(spark, in_folders(odd_dir, "transactions"))
     timed = jobs.deduped_lazy(spark, odd_dir).filter("TransactionStartTime IS NOT NULL")
     assert got.agg({"transactions": "sum"}).first()[0] == timed.count()
+
+
+def test_rfm_stream_reads_a_table_folder(spark, odd_dir):
+    got = streams.stream_rfm(spark, in_folders(odd_dir, "transactions"))
+    assert as_set(got, "CustomerId") == as_set(jobs.rfm(spark, odd_dir), "CustomerId")
