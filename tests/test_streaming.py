@@ -157,3 +157,8 @@ def test_hourly_counts_stream_reads_a_table_folder(spark, odd_dir):
 def test_rfm_stream_reads_a_table_folder(spark, odd_dir):
     got = streams.stream_rfm(spark, in_folders(odd_dir, "transactions"))
     assert as_set(got, "CustomerId") == as_set(jobs.rfm(spark, odd_dir), "CustomerId")
+
+
+def test_score_stream_reads_table_folders(spark, odd_dir):
+    got = streams.stream_score(spark, in_folders(odd_dir, "score_requests", "model_weights"))
+    assert as_set(got, "request_id") == as_set(jobs.batch_score(spark, odd_dir), "request_id")
