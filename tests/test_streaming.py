@@ -162,3 +162,9 @@ def test_rfm_stream_reads_a_table_folder(spark, odd_dir):
 def test_score_stream_reads_table_folders(spark, odd_dir):
     got = streams.stream_score(spark, in_folders(odd_dir, "score_requests", "model_weights"))
     assert as_set(got, "request_id") == as_set(jobs.batch_score(spark, odd_dir), "request_id")
+
+
+def test_new_transactions_are_scored_from_a_table_folder(spark, odd_dir):
+    got = streams.score_new_transactions(spark, in_folders(odd_dir, "transactions", "model_weights"))
+    new = jobs.deduped_lazy(spark, odd_dir).filter("TransactionStartTime >= timestamp'2025-06-01 00:00:00'")
+    assert got.count() == got.select("TransactionId").distinct().count() == new.count() > 0
