@@ -30,6 +30,12 @@ def test_dedupe_idempotent(spark, odd_dir):
     assert once.count() == twice.count() == once.select("TransactionId").distinct().count()
 
 
+def test_rows_are_dealt_by_key_before_duplicates_are_dropped(spark, small_dir):
+    plan = jobs.dedupe_transactions(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # plans read from the bottom: no aggregate holds the rows of an input split
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(TransactionId")
+
+
 def test_rank_independent_of_partitioning(spark, small_dir):
     rows = jobs._amount_rows(spark, small_dir)
     a = {r.TransactionId: r["rank"] for r in ranking.rank_rows(rows, ["Amount", "TransactionId"]).collect()}
