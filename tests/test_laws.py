@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mkopo.operators import ranking, sampling, scoring
 from mkopo.plans import jobs
 from mkopo.sources import datasets, sinks
-from mkopo.sources.transactions import dedupe_transactions, read_transactions, require_columns
+from mkopo.sources.transactions import dedupe_transactions, read_transactions, require_columns, validated_rows
 
 
 def test_missing_input_fails(spark):
@@ -36,6 +36,11 @@ def test_rows_are_dealt_by_key_before_duplicates_are_dropped(spark, small_dir):
     assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(TransactionId")
 
 
+def test_rows_are_dealt_by_key_before_copies_are_counted(spark, small_dir):
+    plan = validated_rows(jobs.csv_scan(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.index("Exchange hashpartitioning(TransactionId")
+
+
 def test_rank_independent_of_partitioning(spark, small_dir):
     rows = jobs._amount_rows(spark, small_dir)
     a = {r.TransactionId: r["rank"] for r in ranking.rank_rows(rows, ["Amount", "TransactionId"]).collect()}
