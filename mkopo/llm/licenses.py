@@ -15,15 +15,18 @@ Everything runs as DataFrame expressions and MLlib stages.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mkopo.session import materialize
+
 #: notices by which texts declare the licence of each family
 NOTICES = {
     "apache": [
@@ -81,18 +84,15 @@ UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *sorted(NOTICES)]
 #: words and version numbers
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-#: every notice has one of these, so that a paragraph without them cannot be confirmed
+#: paragraphs with one of these may speak of licences, so none of them is taught as an ordinary one
 CUES = r"(?i)licen[sc]e|redistribut|permission|permitted|copyright|rights reserved"
 #: share of a notice's word pairs that confirms it
 CONFIRM = 0.75
-#: characters and words of the longest notice, which bound how far a wrapped one reaches
-LONGEST = max(len(notice) for notices in NOTICES.values() for notice in notices)
-MOST_WORDS = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
 
 
-def words(text: str) -> Column:
+def words(text: str | Column) -> Column:
     """Lower-case words and version numbers."""
-    return F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD.pattern), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD.pattern), F.lit(0))
 
 
 def word_ngrams(text: str, most: int = 3) -> Column:
@@ -141,36 +141,65 @@ def fit_licenses(spark: SparkSession, ordinary: DataFrame, most_ordinary: int =
     return LicenseModel(classifier, min(0.9, max(0.5, highest)))
 
 
+def _pairs(notice: str) -> list[str]:
+    """The distinct word pairs of a notice."""
+    split = WORD.findall(notice.lower())
+    return sorted({" ".join(pair) for pair in zip(split, split[1:], strict=False)})
+
+
+def _hints() -> str:
+    """Expression that finds at least one word pair in every text with a notice to confirm.
+
+    So many of a notice's pairs are asked for that they cannot all be missing.
+    """
+    asked = set()
+    for notice in (notice for notices in NOTICES.values() for notice in notices):
+        pairs = sorted(_pairs(notice), key=len)
+        asked.update(pairs[math.ceil(CONFIRM * len(pairs)) - 1 :])
+    # only the start of a word is worth a try
+    return "(?i)(?<![a-z0-9])(?:" + "|".join("[^a-z0-9]+".join(map(re.escape, pair.split(" "))) for pair in sorted(asked)) + ")"
+
+
 def _passages(docs: DataFrame) -> DataFrame:
-    """Each line with a cue, alone and in the runs of lines that a wrapped notice around it can take up.
+    """The lines, and runs of lines, that have enough word pairs of a notice to confirm it.
 
-    Blank lines end a run.  Of a run's first and last line, only what a notice can reach is taken.
+    For each line that begins with one of these pairs, these are the shortest run
+    with enough of them, and those with each pair more.  Blank lines end a run.
+    ``paragraph`` is a single line, or a run's words from the first pair to the
+    last; ``lines`` is the whole text of both.
     """
-    lines = docs.filter(F.col("text").rlike(CUES)).select("doc_id", F.monotonically_increasing_id().alias("row"), F.split("text", "\n").alias("lines"))
-    cued = lines.select("*", F.posexplode("lines").alias("at", "line")).filter(F.col("line").rlike(CUES))
-
-    def bare(line: str) -> str:
-        """SQL for a line without comment marks and white space around it."""
-        return f"regexp_replace({line}, '^[^\\\\p{{L}}\\\\p{{N}}]+|\\\\s+$', '')"
-
-    def reached(part: str, end: str) -> Column:
-        """Lines next to the cue's, nearest first, up to a blank line or a notice's length."""
-        near = F.expr(f"transform({part}, x -> {end}({bare('x')}, {2 * LONGEST}))")
-        near = F.when(F.array_position(near, "") > 0, F.slice(near, 1, (F.array_position(near, "") - 1).cast("int"))).otherwise(near)
-        return F.filter(near, lambda _, i: F.length(F.array_join(F.slice(near, 1, i), " ")) < LONGEST)
-
-    around = cued.select(
-        "doc_id", "row", "at", "line",
-        reached(f"reverse(slice(lines, greatest(at - {MOST_WORDS}, 0) + 1, least(at, {MOST_WORDS})))", "right").alias("above"),
-        reached(f"slice(lines, at + 2, {MOST_WORDS})", "left").alias("below"),
-    )
-    runs = around.select("*", F.explode(F.expr("sequence(0, size(above))")).alias("up")).select("*", F.explode(F.expr("sequence(0, size(below))")).alias("down"))
-    part = F.expr(f"CASE WHEN up + down = 0 THEN line WHEN up = 0 THEN right({bare('line')}, {2 * LONGEST}) ELSE left({bare('line')}, {2 * LONGEST}) END")
-    # the lines between the first and the last are all of the notice
-    inner = F.expr(f"if(up > 0 AND down > 0, length({bare('line')}), 0) + length(array_join(slice(above, 1, greatest(up - 1, 0)), ' ')) + length(array_join(slice(below, 1, greatest(down - 1, 0)), ' '))")
-    return runs.filter(inner < LONGEST).select(
-        "doc_id", "row", (F.col("at") - F.col("up")).alias("position"), (F.col("at") + F.col("down")).alias("last"),
-        F.concat_ws(" ", F.reverse(F.slice("above", F.lit(1), F.col("up"))), part, F.slice("below", F.lit(1), F.col("down"))).alias("paragraph"),
+    spark = docs.sparkSession
+    hinted = docs.filter(F.col("text").rlike(_hints()))
+    texts = materialize(hinted.select("doc_id", F.monotonically_increasing_id().alias("row"), F.split("text", "\n").alias("all")), "licence-texts")
+    notices = [_pairs(notice) for notices in NOTICES.values() for notice in notices]
+    known = [(pair, n, i, math.ceil(CONFIRM * len(pairs))) for n, pairs in enumerate(notices) for i, pair in enumerate(pairs)]
+    known = F.broadcast(spark.createDataFrame(known, "pair string, notice int, number int, enough int"))
+
+    lines = texts.select("row", F.posexplode("all").alias("at", "line"))
+    blank = (~F.col("line").rlike("[\\p{L}\\p{N}]")).cast("int")
+    lines = lines.withColumn("part", F.sum(blank).over(Window.partitionBy("row").orderBy("at")))
+    split = lines.select("row", "part", "at", F.posexplode(words("line")).alias("from", "word"))
+    following = Window.partitionBy("row", "part").orderBy("at", "from")
+    end = F.struct(F.lead("at").over(following).alias("last"), F.lead("from").over(following).alias("to"))
+    pairs = split.select("*", F.concat_ws(" ", "word", F.lead("word").over(following)).alias("pair"), end.alias("end")).join(known, "pair")
+
+    # where each of the notice's pairs comes next
+    onwards = Window.partitionBy("row", "part", "notice").orderBy(F.desc("at"), F.desc("from"))
+    ends = [F.min(F.when(F.col("number") == i, F.col("end"))).over(onwards) for i in range(max(map(len, notices)))]
+    reached = pairs.select("row", "at", "from", "enough", F.array_sort(F.array_compact(F.array(*ends))).alias("ends")).filter(F.size("ends") >= F.col("enough"))
+    runs = reached.select("row", "at", "from", F.explode(F.slice("ends", F.col("enough"), F.size("ends"))).alias("end"))
+    runs = runs.groupBy("row", "at", F.col("end.last").alias("last")).agg(F.min("from").alias("from"), F.max("end.to").alias("to"))
+
+    run = runs.join(texts, "row").withColumn("own", F.slice("all", F.col("at") + 1, F.col("last") - F.col("at") + 1))
+    run = run.withColumn("split", F.transform("own", words))
+    unused = F.size(F.element_at("split", -1)) - 1 - F.col("to")
+    said = F.array_join(F.slice(F.flatten("split"), F.col("from") + 1, F.size(F.flatten("split")) - unused - F.col("from")), " ")
+    bare = F.transform("own", lambda line: F.regexp_replace(line, "^[^\\p{L}\\p{N}]+|\\s+$", ""))
+    alone = F.col("at") == F.col("last")
+    return run.select(
+        "doc_id", "row", F.col("at").alias("position"), "last",
+        F.when(alone, F.col("own")[0]).otherwise(said).alias("paragraph"),
+        F.when(alone, F.col("own")[0]).otherwise(F.array_join(bare, " ")).alias("lines"),
     )
 
 
@@ -197,7 +226,7 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
     # of runs that overlap, the one closest to a notice counts, and a line that is enough alone before any run
     rank = F.struct((F.col("position") != F.col("last")).alias("run"), (-F.col("match")).alias("miss"), (F.col("last") - F.col("position")).alias("more"), "position")
-    hits = found.select("doc_id", "row", "family", F.struct(rank.alias("rank"), "position", "last", "confidence", "match", "paragraph").alias("hit"))
+    hits = found.select("doc_id", "row", "family", F.struct(rank.alias("rank"), "position", "last", "confidence", "match", F.col("lines").alias("paragraph")).alias("hit"))
     hits = hits.groupBy("row", "family").agg(F.first("doc_id").alias("doc_id"), F.collect_set("hit").alias("hits"))
     best = F.expr("filter(hits, h -> NOT exists(hits, g -> g.rank < h.rank AND g.position <= h.last AND h.position <= g.last))")
     return hits.select("doc_id", "family", F.explode(best).alias("hit")).select("doc_id", "hit.position", "family", "hit.confidence", "hit.match", "hit.paragraph")
@@ -205,6 +234,5 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 def notice_share(notice: str) -> Column:
     """The share of a notice's word pairs that is among the ``ngrams`` of a paragraph."""
-    split = WORD.findall(notice.lower())
-    pairs = sorted({" ".join(pair) for pair in zip(split, split[1:], strict=False)})
+    pairs = _pairs(notice)
     return F.size(F.array_intersect(F.array(*map(F.lit, pairs)), F.col("ngrams"))) / len(pairs)

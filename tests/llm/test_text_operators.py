@@ -221,6 +221,15 @@ in the Software without restriction, including without limitation the rights"""
     ]
 
 
+def test_licenses_with_words_added_or_missing(spark, docs):
+    # made-up notices: one without the word "license", one stretched by a long remark
+    remark = " ".join(["(see the annex)"] * 20)
+    stretched = f"Redistribution and use in source and binary forms,\n{remark}\nwith or without modification, are permitted provided\nthat the following conditions are met"
+    texts = ["Released under the BSD 3-Clause terms", stretched]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), licenses.fit_licenses(spark, docs))
+    assert sorted((r.doc_id, r.position, r.family) for r in found.collect()) == [(0, 0, "bsd"), (1, 0, "bsd")]
+
+
 def test_quality_on_held_out_documents(spark, small_dir):
     docs, labels = spark.read.parquet(f"{small_dir}/documents.parquet"), spark.read.parquet(f"{small_dir}/labels.parquet")
     model = quality.fit_quality(docs, labels)
