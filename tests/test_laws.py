@@ -65,6 +65,11 @@ def test_split_sizes_and_determinism(spark, small_dir):
     assert a.count() == n
 
 
+def test_feature_tables_are_saved_packed(spark, small_dir):
+    for job in (jobs.fraud_feature_table,):
+        assert all(path.endswith(".csv.gz") for path in job(spark, small_dir).inputFiles())
+
+
 def test_group_split_keeps_customers_whole(spark, small_dir):
     rows = jobs.deduped_lazy(spark, small_dir).select("TransactionId", "CustomerId").filter("CustomerId IS NOT NULL")
     split = sampling.group_split(rows, "CustomerId")
