@@ -1,5 +1,6 @@
 """Properties the jobs must keep on the real tables and on made-up input."""
 
+import hashlib
 import math
 import os
 import tempfile
@@ -65,6 +66,25 @@ def test_split_sizes_and_determinism(spark, small_dir):
     assert a.count() == n
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_split_takes_the_first_rows_in_hash_order(spark, copies):
+    keys = [f"t{i}" for i in range(501)] * copies
+    rows = spark.createDataFrame([(k,) for k in keys], "TransactionId string")
+    split = sampling.train_test_split(rows, "TransactionId")
+    first = sorted(keys, key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())[: -(-len(keys) // 5)]
+    assert sorted(r.TransactionId for r in split.filter("split = 'test'").collect()) == sorted(first)
+    if copies == 1:
+        # the rows stay where they are
+        assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_split_of_no_rows_and_of_null_keys(spark):
+    rows = spark.createDataFrame([(None,)] * 3 + [("a",), ("b",)], "TransactionId string")
+    assert sampling.train_test_split(rows, "TransactionId", 0.4).filter("split = 'test' AND TransactionId IS NULL").count() == 2
+    assert sampling.train_test_split(rows, "TransactionId", 0.8).filter("split = 'test'").count() == 4
+    assert sampling.train_test_split(rows.limit(0), "TransactionId").count() == 0
+
+
 def test_feature_tables_are_saved_packed(spark, small_dir):
     for job in (jobs.fraud_feature_table,):
         assert all(path.endswith(".csv.gz") for path in job(spark, small_dir).inputFiles())
