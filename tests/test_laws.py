@@ -86,7 +86,7 @@ def test_split_of_no_rows_and_of_null_keys(spark):
 
 
 def test_feature_tables_are_saved_packed(spark, small_dir):
-    for job in (jobs.fraud_feature_table,):
+    for job in (jobs.fraud_feature_table, jobs.proxy_feature_table):
         assert all(path.endswith(".csv.gz") for path in job(spark, small_dir).inputFiles())
 
 
